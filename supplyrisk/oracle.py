@@ -25,12 +25,33 @@ def sql_names() -> list[str]:
     )
 
 
+FEED_MARK = "-- @conformed_feed"
+RECORDS_WITH_FEED_MARK = "-- @records_with_feed"
+STORED_RECORDS_SOURCE = "    FROM supply_chain_records\n),\ndim AS ("
+
+
 def oracle_sql(name: str) -> str:
-    """The DuckDB SQL of one job, with the shared score prefix when it uses one."""
+    """The DuckDB SQL of one job.
+
+    A body that starts with ``WITH`` stands alone; any other body follows the
+    shared score prefix. ``-- @conformed_feed`` inserts the conformed feed,
+    and ``-- @records_with_feed`` scores the stored records plus that feed.
+    """
     body = _read(f"{name}.sql")
+    feed = _read("_conformed_feed.sql").rstrip()
+    body = body.replace(FEED_MARK, feed)
     if body.lstrip().upper().startswith("WITH"):
         return body
-    return _read("_scores_prefix.sql") + "\n" + body
+    prefix = _read("_scores_prefix.sql")
+    if RECORDS_WITH_FEED_MARK in body:
+        union = (
+            "    FROM supply_chain_records\n    UNION ALL\n"
+            + feed.replace("FROM record_feed", "FROM record_feed")
+            + "\n),\ndim AS ("
+        )
+        prefix = prefix.replace(STORED_RECORDS_SOURCE, union)
+        body = body.replace(RECORDS_WITH_FEED_MARK, "")
+    return prefix + "\n" + body
 
 
 def oracle_queries() -> dict[str, str]:
