@@ -20,7 +20,11 @@ from supplyrisk.operators.analytics import SPEND, asc_last, desc_last, scored_vi
 from supplyrisk.operators.joins import DEFAULT_ROWS_PER_SPLIT, skew_safe_join, with_position
 
 KEY = ["supplier_id", "supplier_name", "country", "region"]
-RISK_ORDER = [desc_last("composite_score"), *[asc_last(c) for c in KEY]]
+
+
+def risk_order() -> list:
+    """Riskiest first; ties broken by the supplier key, nulls last."""
+    return [desc_last("composite_score"), *[asc_last(c) for c in KEY]]
 
 RECORD_VIEW_COLUMNS = [
     "material",
@@ -41,7 +45,7 @@ def scorecard(wide: DataFrame) -> DataFrame:
     spend = F.when(
         F.col("total_spend").isNotNull(), F.concat(F.lit("$"), F.format_number(F.col("total_spend"), 0))
     )
-    positioned = with_position(wide.select(*KEY, "composite_score", "risk_tier", "total_materials", "total_spend"), RISK_ORDER)
+    positioned = with_position(wide.select(*KEY, "composite_score", "risk_tier", "total_materials", "total_spend"), risk_order())
     return positioned.select(
         "position",
         "supplier_name",
@@ -141,7 +145,7 @@ def enriched_records(
 
 def risk_summary(scores: DataFrame) -> DataFrame:
     """The score snapshot from riskiest supplier down."""
-    return scores.orderBy(*RISK_ORDER)
+    return scores.orderBy(*risk_order())
 
 
 def country_rollup(wide: DataFrame) -> DataFrame:
