@@ -2,10 +2,13 @@
 
 Floating-point sums depend on the order in which partitions are combined, and
 a mean that drifts by one unit in the last place can turn a constant factor
-into a spread one. Fractional measures are therefore summed as decimals, and
-means are taken by one decimal division with enough scale that the final cast
-to double is the correctly rounded mean. Scores carry two decimals, so their
-sums and means are taken in integer hundredths.
+into a spread one. Fractional measures are therefore summed in fixed point:
+each value becomes a whole number of units (10^-scale) held in a long, split
+into a high and a low part so that neither sum can overflow for any realistic
+group size; the parts are recombined once per group as a decimal. Means are
+one decimal division with 18 decimals, cast to double, so equal inputs always
+give exactly equal means. Scores carry two decimals, so their sums and means
+are taken in integer hundredths.
 """
 
 from __future__ import annotations
@@ -16,32 +19,48 @@ from pyspark.sql.types import DecimalType
 
 from supplyrisk.model import DEFAULT_MODEL, RiskModel
 
+# Bits kept in the low part of a fixed-point value. Valid values stay below
+# UNIT_LIMIT units, so the high part is below 2^26 and the low part below
+# 2^24, and each long sum holds over 10^11 rows even if every value sits at
+# the limit.
+LOW_BITS = 24
+# Values whose magnitude reaches this many units are treated as invalid (null).
+UNIT_LIMIT = 10**15
 
-def measure_type(model: RiskModel = DEFAULT_MODEL) -> DecimalType:
-    """Decimal type that a fractional measure is summed in."""
-    return DecimalType(model.decimal_precision, model.decimal_scale)
 
+def fixed_units(col: Column, model: RiskModel = DEFAULT_MODEL) -> Column:
+    """A double as a whole number of 10^-scale units; NaN, infinities and huge values become null."""
+    scaled = F.rint(col * float(10**model.decimal_scale))
+    return F.when(~F.isnan(col) & (F.abs(scaled) < float(UNIT_LIMIT)), scaled.cast("long"))
 
-def as_fixed(col: Column, model: RiskModel = DEFAULT_MODEL) -> Column:
-    """A double measure as a decimal; NaN and values out of range become null."""
-    return F.when(~F.isnan(col), col.try_cast(measure_type(model)))
 
+def high_part(units: Column) -> Column:
+    return F.shiftright(units, LOW_BITS)
 
-def fixed_sum_type(model: RiskModel = DEFAULT_MODEL) -> DecimalType:
-    """Type a merged decimal sum is brought to before it is divided."""
-    return DecimalType(min(38, model.decimal_precision + 10), model.decimal_scale)
 
+def low_part(units: Column) -> Column:
+    return units - F.shiftleft(F.shiftright(units, LOW_BITS), LOW_BITS)
 
-def exact_mean(total: Column, count: Column, *, fractional: bool, model: RiskModel = DEFAULT_MODEL) -> Column:
-    """Mean from a sum and a non-null count; null when the count is zero.
 
-    Integer sums are exact longs, so one double division is correctly rounded.
-    Decimal sums are divided in decimal, keeping at least 14 decimals, then
-    cast to double, so that equal inputs always give exactly equal means.
-    """
-    if not fractional:
-        return F.try_divide(total.cast("double"), count.cast("double"))
-    return F.try_divide(total.cast(fixed_sum_type(model)), count.cast(DecimalType(18, 0))).cast("double")
+def units_total(high_sum: Column, low_sum: Column) -> Column:
+    """Recombine summed parts into the exact total number of units, as a decimal."""
+    return high_sum.cast(DecimalType(38, 0)) * (1 << LOW_BITS) + low_sum.cast(DecimalType(38, 0))
+
+
+def units_value(units: Column, model: RiskModel = DEFAULT_MODEL) -> Column:
+    """A total number of units as an exact decimal value."""
+    return units.cast(DecimalType(30, 0)) / F.lit(10**model.decimal_scale)
+
+
+def units_mean(units: Column, count: Column, model: RiskModel = DEFAULT_MODEL) -> Column:
+    """Mean value from a total of units and a non-null count; null when the count is zero."""
+    denominator = (count * (10**model.decimal_scale)).cast(DecimalType(20, 0))
+    return F.try_divide(units.cast(DecimalType(20, 0)), denominator).cast("double")
+
+
+def integer_mean(total: Column, count: Column) -> Column:
+    """Mean from an exact long sum: one correctly rounded double division, null for no values."""
+    return F.try_divide(total.cast("double"), count.cast("double"))
 
 
 def score_hundredths(score: Column) -> Column:
@@ -77,8 +96,3 @@ def round_half_even(value: Column, decimals: int) -> Column:
     """Round a double to ``decimals`` places by scaling, rounding half to even, unscaling."""
     scale = 10.0**decimals
     return F.rint(value * scale) / scale
-
-
-def round_decimal_half_up(value: Column, decimals: int) -> Column:
-    """Round a decimal to ``decimals`` places, exact halves away from zero, as a double."""
-    return F.round(value, decimals).cast("double")

@@ -91,7 +91,8 @@ class RiskModel:
 
     ``decimal_scale`` is the number of decimals kept when summing fractional
     measures in fixed point; sums and means of values with at most that many
-    decimals are exact and independent of row order and partitioning.
+    decimals are exact and independent of row order and partitioning. With
+    the default of 4, values up to 10^11 in magnitude are accepted.
     """
 
     factors: tuple[Factor, ...] = DEFAULT_FACTORS
@@ -99,8 +100,7 @@ class RiskModel:
     low_tier: str = LOW_TIER
     null_tier: str = LOW_TIER
     score_decimals: int = 2
-    decimal_scale: int = 6
-    decimal_precision: int = 20
+    decimal_scale: int = 4
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property

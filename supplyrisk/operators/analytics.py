@@ -23,7 +23,7 @@ from supplyrisk.operators import partials as P
 from supplyrisk.operators.joins import DEFAULT_ROWS_PER_SPLIT, skew_safe_join
 
 KEY = ["supplier_id", "supplier_name", "country", "region"]
-SPEND = P.sum_of("annual_spend_usd")
+SPEND = "annual_spend_usd"
 MONEY = DecimalType(24, 6)
 SCORE = DecimalType(5, 2)
 
@@ -42,9 +42,19 @@ def weighted_score_sums(rows: Column) -> list[Column]:
     ]
 
 
+def spend_sums() -> list[Column]:
+    """Aggregates merging the spend partials of a group."""
+    return P.merge_aggregates(P.sum_columns(SPEND))
+
+
+def spend_total() -> Column:
+    """The merged spend of a group as an exact decimal."""
+    return P.fixed_sum(SPEND).cast(MONEY)
+
+
 def total_spend(partials: DataFrame) -> DataFrame:
     """One row: the spend of all records, orphans and unknown ids included."""
-    return partials.agg(F.sum(SPEND).cast(MONEY).alias("__T"))
+    return partials.agg(*spend_sums()).select(spend_total().alias("__T"))
 
 
 def share_of(spend: Column, total: Column, decimals: int = 2) -> Column:
@@ -106,9 +116,9 @@ def country_dependency_from_pairs(pairs: DataFrame, scores: DataFrame, rows_per_
     grouped = joined.groupBy("country", "region").agg(
         F.count_distinct("supplier_id").alias("supplier_count"),
         F.count_distinct("material").alias("unique_materials"),
-        F.sum(SPEND).alias("__spend"),
+        *spend_sums(),
         *weighted_score_sums(F.col(P.ROWS)),
-    )
+    ).withColumn("__spend", spend_total())
     return _country_result(grouped, total_spend(pairs))
 
 
@@ -155,9 +165,9 @@ def approx_country_dependency(
     grouped = joined.groupBy("country", "region").agg(
         F.approx_count_distinct("supplier_id", 0.01).alias("supplier_count"),
         F.hll_sketch_estimate(F.hll_union_agg(F.col("__materials"))).alias("unique_materials"),
-        F.sum(SPEND).alias("__spend"),
+        *spend_sums(),
         *weighted_score_sums(F.col(P.ROWS)),
-    )
+    ).withColumn("__spend", spend_total())
     return _country_result(grouped, total_spend(per))
 
 
@@ -179,11 +189,10 @@ def sole_source_from_pairs(
     grouped = joined.groupBy("material").agg(
         F.count_distinct("supplier_id").alias("supplier_count"),
         F.sum(P.SOLE_ROWS).alias("sole_source_suppliers"),
-        F.sum(SPEND).alias("__spend"),
-        F.sum(P.sum_of("lead_time_days")).alias(P.sum_of("lead_time_days")),
-        F.sum(P.count_of("lead_time_days")).alias(P.count_of("lead_time_days")),
+        *spend_sums(),
+        *P.merge_aggregates(P.measure_columns("lead_time_days")),
         *weighted_score_sums(F.col(P.ROWS)),
-    )
+    ).withColumn("__spend", spend_total())
     return grouped.select(
         "material",
         "supplier_count",
@@ -203,9 +212,8 @@ def high_risk_watchlist(
     risky = scores.filter(F.col("composite_score") >= F.lit(min_score))
     group = ["supplier_id", "supplier_name", "country", "composite_score", "risk_tier", "regulatory_compliance"]
     merged = per.join(risky, "supplier_id").groupBy(*group).agg(*P.merge_aggregates(
-        [SPEND, P.sum_of("disruption_incidents"),
-         P.sum_of("on_time_delivery_pct"), P.count_of("on_time_delivery_pct"),
-         P.sum_of("quality_reject_pct"), P.count_of("quality_reject_pct")]
+        P.sum_columns(SPEND) + P.sum_columns("disruption_incidents")
+        + P.measure_columns("on_time_delivery_pct") + P.measure_columns("quality_reject_pct")
     ))
     return merged.select(
         "supplier_id",
@@ -248,8 +256,8 @@ def compliance_gaps_from_partials(per: DataFrame, scores: DataFrame, overdue_day
     """Compliance gaps from partials per supplier id, compliance status and audit age."""
     group = ["supplier_name", "country", "regulatory_compliance", "last_audit_days_ago", "composite_score", "risk_tier"]
     merged = per.join(scores, "supplier_id").groupBy(*group).agg(
-        F.sum(P.ROWS).alias("materials_supplied"), F.sum(SPEND).alias("__spend")
-    )
+        F.sum(P.ROWS).alias("materials_supplied"), *spend_sums()
+    ).withColumn("__spend", spend_total())
     return merged.select(
         "supplier_name",
         "country",
@@ -281,7 +289,7 @@ def spend_risk_index(
     """Spend share, spend-times-risk index and spend-risk quadrant per supplier."""
     per = P.record_partials(records, ["supplier_id"], model)
     group = ["supplier_name", "country", "composite_score", "risk_tier"]
-    merged = per.join(scores, "supplier_id").groupBy(*group).agg(F.sum(SPEND).cast(MONEY).alias("__spend"))
+    merged = per.join(scores, "supplier_id").groupBy(*group).agg(*spend_sums()).withColumn("__spend", spend_total())
     spend = F.col("__spend")
     index = F.round(spend * F.col("composite_score").cast(SCORE) / F.lit(100_000_000), 4).cast("double")
     return (

@@ -4,9 +4,13 @@ Every per-supplier figure the library reports is a sum or a count, or a mean
 built from a sum and a count. Aggregating records to these partials at some
 grain (supplier, supplier and material, ...) and merging partials to a coarser
 grain gives exactly the figures an aggregation of the raw rows gives, because
-integer and decimal sums are associative. Batch queries aggregate once at the
-grain they need; streaming queries keep the same partials in Spark's state
-store and finalize them after every trigger.
+integer sums are associative. Batch queries aggregate once at the grain they
+need; streaming queries keep the same partials in Spark's state store and
+finalize them after every trigger.
+
+Whole-number measures are summed as longs. Fractional measures are summed in
+fixed point as two long parts (see ``functions.numeric``), which keeps the
+aggregation in whole-stage generated code instead of decimal objects.
 
 Catalyst drops partial columns that a query never reads, together with the
 record columns behind them, so building the full set costs nothing extra.
@@ -19,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyrisk.functions.numeric import as_fixed, exact_mean
+from supplyrisk.functions import numeric as N
 from supplyrisk.model import DEFAULT_MODEL, RiskModel
 
 # Whole-number measures, summed as longs.
@@ -30,7 +34,7 @@ INTEGER_MEASURES = (
     "last_audit_days_ago",
     "disruption_incidents",
 )
-# Fractional measures, summed as fixed-point decimals.
+# Fractional measures, summed in fixed point.
 FRACTIONAL_MEASURES = ("annual_spend_usd", "on_time_delivery_pct", "quality_reject_pct")
 
 ROWS = "n_rows"
@@ -41,25 +45,56 @@ def sum_of(measure: str) -> str:
     return f"sum_{measure}"
 
 
+def high_of(measure: str) -> str:
+    return f"hi_{measure}"
+
+
+def low_of(measure: str) -> str:
+    return f"lo_{measure}"
+
+
 def count_of(measure: str) -> str:
     return f"n_{measure}"
 
 
+def sum_columns(measure: str) -> list[str]:
+    """The partial columns holding a measure's sum."""
+    if measure in FRACTIONAL_MEASURES:
+        return [high_of(measure), low_of(measure)]
+    return [sum_of(measure)]
+
+
+def measure_columns(measure: str) -> list[str]:
+    """The partial columns holding a measure's sum and non-null count."""
+    return [*sum_columns(measure), count_of(measure)]
+
+
 def partial_columns() -> list[str]:
     cols = [ROWS, SOLE_ROWS]
     for m in INTEGER_MEASURES + FRACTIONAL_MEASURES:
-        cols += [sum_of(m), count_of(m)]
+        cols += measure_columns(m)
     return cols
 
 
+def fixed_sum_aggregates(value: Column, name: str, model: RiskModel = DEFAULT_MODEL) -> list[Column]:
+    """Aggregates summing a double column in fixed point into ``hi_<name>`` and ``lo_<name>``."""
+    units = N.fixed_units(value, model)
+    return [F.sum(N.high_part(units)).alias(high_of(name)), F.sum(N.low_part(units)).alias(low_of(name))]
+
+
+def fixed_sum(name: str, model: RiskModel = DEFAULT_MODEL) -> Column:
+    """Exact decimal total from ``hi_<name>`` and ``lo_<name>``; null when all values were null."""
+    return N.units_value(N.units_total(F.col(high_of(name)), F.col(low_of(name))), model)
+
+
 def partial_aggregates(model: RiskModel = DEFAULT_MODEL) -> list[Column]:
     """Aggregate expressions that turn record rows into partials."""
     aggs = [F.count(F.lit(1)).alias(ROWS), F.count_if(F.col("sole_source") == 1).alias(SOLE_ROWS)]
     for m in INTEGER_MEASURES:
         aggs += [F.sum(F.col(m).cast("long")).alias(sum_of(m)), F.count(F.col(m)).alias(count_of(m))]
     for m in FRACTIONAL_MEASURES:
-        value = as_fixed(F.col(m), model)
-        aggs += [F.sum(value).alias(sum_of(m)), F.count(value).alias(count_of(m))]
+        aggs += fixed_sum_aggregates(F.col(m), m, model)
+        aggs.append(F.count(N.fixed_units(F.col(m), model)).alias(count_of(m)))
     return aggs
 
 
@@ -81,15 +116,21 @@ def merge_partials(partials: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def mean_of(measure: str, model: RiskModel = DEFAULT_MODEL) -> Column:
     """Exact mean of a measure over its non-null values, from partial columns."""
-    return exact_mean(
-        F.col(sum_of(measure)),
-        F.col(count_of(measure)),
-        fractional=measure in FRACTIONAL_MEASURES,
-        model=model,
-    )
-
-
-def total_of(measure: str) -> Column:
-    """Sum of a measure, null when all its values are null, as long or double."""
-    cast = "double" if measure in FRACTIONAL_MEASURES else "long"
-    return F.col(sum_of(measure)).cast(cast)
+    count = F.col(count_of(measure))
+    if measure in FRACTIONAL_MEASURES:
+        units = N.units_total(F.col(high_of(measure)), F.col(low_of(measure)))
+        return N.units_mean(units, count, model)
+    return N.integer_mean(F.col(sum_of(measure)), count)
+
+
+def total_decimal(measure: str, model: RiskModel = DEFAULT_MODEL) -> Column:
+    """Exact sum of a measure as a decimal (fractional) or long; null when all values are null."""
+    if measure in FRACTIONAL_MEASURES:
+        return fixed_sum(measure, model)
+    return F.col(sum_of(measure)).cast("long")
+
+
+def total_of(measure: str, model: RiskModel = DEFAULT_MODEL) -> Column:
+    """Sum of a measure, null when all its values are null, as double or long."""
+    total = total_decimal(measure, model)
+    return total.cast("double") if measure in FRACTIONAL_MEASURES else total

@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 
 from supplyrisk import model as M
 from supplyrisk.functions import labels
-from supplyrisk.functions.numeric import as_fixed, mean_of_hundredths, score_hundredths
+from supplyrisk.functions.numeric import mean_of_hundredths, score_hundredths
 from supplyrisk.model import DEFAULT_MODEL, RiskModel
 from supplyrisk.operators import partials as P
-from supplyrisk.operators.analytics import SPEND, asc_last, desc_last, scored_view, weighted_score_sums
+from supplyrisk.operators.analytics import (
+    asc_last,
+    desc_last,
+    scored_view,
+    spend_sums,
+    spend_total,
+    weighted_score_sums,
+)
 from supplyrisk.operators.joins import DEFAULT_ROWS_PER_SPLIT, skew_safe_join, with_position
 
 KEY = ["supplier_id", "supplier_name", "country", "region"]
@@ -157,8 +164,9 @@ def country_rollup(wide: DataFrame) -> DataFrame:
             F.sum(score_hundredths(F.col("composite_score"))).alias("__S"),
             F.count("composite_score").alias("__n"),
             F.count(F.lit(1)).alias("supplier_count"),
-            F.sum(as_fixed(F.col("total_spend"))).alias("__spend"),
+            *P.fixed_sum_aggregates(F.col("total_spend"), "total_spend"),
         )
+        .withColumn("__spend", P.fixed_sum("total_spend"))
         .select(
             "country",
             "region",
@@ -188,7 +196,9 @@ def material_risk(
     names = (
         F.approx_count_distinct("supplier_name", 0.01) if approximate else F.count_distinct("supplier_name")
     ).alias("supplier_count")
-    grouped = joined.groupBy("material").agg(names, F.sum(SPEND).alias("__spend"), *weighted_score_sums(F.col(P.ROWS)))
+    grouped = joined.groupBy("material").agg(names, *spend_sums(), *weighted_score_sums(F.col(P.ROWS))).withColumn(
+        "__spend", spend_total()
+    )
     return grouped.select(
         "material",
         mean_of_hundredths(F.col("__S"), F.col("__N")).alias("avg_risk_score"),
