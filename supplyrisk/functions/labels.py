@@ -20,6 +20,17 @@ def threshold_label(value: Column, cuts: Sequence[tuple[float, str]], otherwise:
     return F.lit(otherwise) if expr is None else expr.otherwise(F.lit(otherwise))
 
 
+def sql_text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def risk_tier_sql(score: str, model: RiskModel = DEFAULT_MODEL) -> str:
+    """SQL for the tier of a rounded composite score; a null score gets the model's null tier."""
+    rules = " ".join(f"WHEN {score} >= {float(cut)!r}D THEN {sql_text(label)}" for cut, label in model.tiers)
+    return f"CASE WHEN {score} IS NULL THEN {sql_text(model.null_tier)} {rules} ELSE {sql_text(model.low_tier)} END"
+
+
 def risk_tier(score: Column, model: RiskModel = DEFAULT_MODEL) -> Column:
     """Tier of a rounded composite score; a null score gets the model's null tier."""
     return F.when(score.isNull(), F.lit(model.null_tier)).otherwise(

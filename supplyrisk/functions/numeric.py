@@ -15,9 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
-
-from supplyrisk.model import DEFAULT_MODEL, RiskModel
 
 # Bits kept in the low part of a fixed-point value. Valid values stay below
 # UNIT_LIMIT units, so the high part is below 2^26 and the low part below
@@ -28,41 +25,6 @@ LOW_BITS = 24
 UNIT_LIMIT = 10**15
 
 
-def fixed_units(col: Column, model: RiskModel = DEFAULT_MODEL) -> Column:
-    """A double as a whole number of 10^-scale units; NaN, infinities and huge values become null."""
-    scaled = F.rint(col * float(10**model.decimal_scale))
-    return F.when(~F.isnan(col) & (F.abs(scaled) < float(UNIT_LIMIT)), scaled.cast("long"))
-
-
-def high_part(units: Column) -> Column:
-    return F.shiftright(units, LOW_BITS)
-
-
-def low_part(units: Column) -> Column:
-    return units - F.shiftleft(F.shiftright(units, LOW_BITS), LOW_BITS)
-
-
-def units_total(high_sum: Column, low_sum: Column) -> Column:
-    """Recombine summed parts into the exact total number of units, as a decimal."""
-    return high_sum.cast(DecimalType(38, 0)) * (1 << LOW_BITS) + low_sum.cast(DecimalType(38, 0))
-
-
-def units_value(units: Column, model: RiskModel = DEFAULT_MODEL) -> Column:
-    """A total number of units as an exact decimal value."""
-    return units.cast(DecimalType(30, 0)) / F.lit(10**model.decimal_scale)
-
-
-def units_mean(units: Column, count: Column, model: RiskModel = DEFAULT_MODEL) -> Column:
-    """Mean value from a total of units and a non-null count; null when the count is zero."""
-    denominator = (count * (10**model.decimal_scale)).cast(DecimalType(20, 0))
-    return F.try_divide(units.cast(DecimalType(20, 0)), denominator).cast("double")
-
-
-def integer_mean(total: Column, count: Column) -> Column:
-    """Mean from an exact long sum: one correctly rounded double division, null for no values."""
-    return F.try_divide(total.cast("double"), count.cast("double"))
-
-
 def score_hundredths(score: Column) -> Column:
     """A two-decimal score as a whole number of hundredths."""
     return F.rint(score * 100).cast("long")
@@ -90,9 +52,3 @@ def floor_div(numerator: Column, denominator: Column) -> Column:
     """Exact floor division of longs by a positive long."""
     remainder = F.pmod(numerator, denominator)
     return ((numerator - remainder) / denominator).cast("long")
-
-
-def round_half_even(value: Column, decimals: int) -> Column:
-    """Round a double to ``decimals`` places by scaling, rounding half to even, unscaling."""
-    scale = 10.0**decimals
-    return F.rint(value * scale) / scale

@@ -76,31 +76,60 @@ def partial_columns() -> list[str]:
     return cols
 
 
-def fixed_sum_aggregates(value: Column, name: str, model: RiskModel = DEFAULT_MODEL) -> list[Column]:
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def units_sql(value: str, model: RiskModel = DEFAULT_MODEL) -> str:
+    """SQL for a double as whole 10^-scale units (long); NaN, infinities and huge values give null."""
+    scaled = f"rint({value} * {float(10**model.decimal_scale)!r}D)"
+    return f"CASE WHEN NOT isnan({value}) AND abs({scaled}) < {float(N.UNIT_LIMIT)!r}D THEN CAST({scaled} AS BIGINT) END"
+
+
+def fixed_sum_sql(value: str, name: str, model: RiskModel = DEFAULT_MODEL) -> list[str]:
+    """SQL aggregates summing a double expression in fixed point into ``hi_<name>`` and ``lo_<name>``."""
+    units = units_sql(value, model)
+    high = f"shiftright({units}, {N.LOW_BITS})"
+    low = f"({units}) - shiftleft(shiftright({units}, {N.LOW_BITS}), {N.LOW_BITS})"
+    return [f"sum({high}) AS {_q(high_of(name))}", f"sum({low}) AS {_q(low_of(name))}"]
+
+
+def fixed_sum_aggregates(column: str, name: str, model: RiskModel = DEFAULT_MODEL) -> list[Column]:
     """Aggregates summing a double column in fixed point into ``hi_<name>`` and ``lo_<name>``."""
-    units = N.fixed_units(value, model)
-    return [F.sum(N.high_part(units)).alias(high_of(name)), F.sum(N.low_part(units)).alias(low_of(name))]
+    return [F.expr(e) for e in fixed_sum_sql(_q(column), name, model)]
+
+
+def units_total_sql(name: str) -> str:
+    return (
+        f"(CAST({_q(high_of(name))} AS DECIMAL(38,0)) * {1 << N.LOW_BITS}"
+        f" + CAST({_q(low_of(name))} AS DECIMAL(38,0)))"
+    )
+
+
+def fixed_sum_sql_value(name: str, model: RiskModel = DEFAULT_MODEL) -> str:
+    """SQL for the exact decimal total from ``hi_<name>`` and ``lo_<name>``."""
+    return f"(CAST({units_total_sql(name)} AS DECIMAL(30,0)) / {10**model.decimal_scale})"
 
 
 def fixed_sum(name: str, model: RiskModel = DEFAULT_MODEL) -> Column:
     """Exact decimal total from ``hi_<name>`` and ``lo_<name>``; null when all values were null."""
-    return N.units_value(N.units_total(F.col(high_of(name)), F.col(low_of(name))), model)
+    return F.expr(fixed_sum_sql_value(name, model))
 
 
 def partial_aggregates(model: RiskModel = DEFAULT_MODEL) -> list[Column]:
     """Aggregate expressions that turn record rows into partials."""
-    aggs = [F.count(F.lit(1)).alias(ROWS), F.count_if(F.col("sole_source") == 1).alias(SOLE_ROWS)]
+    aggs = [f"count(1) AS {ROWS}", f"count_if(sole_source = 1) AS {SOLE_ROWS}"]
     for m in INTEGER_MEASURES:
-        aggs += [F.sum(F.col(m).cast("long")).alias(sum_of(m)), F.count(F.col(m)).alias(count_of(m))]
+        aggs += [f"sum(CAST({_q(m)} AS BIGINT)) AS {sum_of(m)}", f"count({_q(m)}) AS {count_of(m)}"]
     for m in FRACTIONAL_MEASURES:
-        aggs += fixed_sum_aggregates(F.col(m), m, model)
-        aggs.append(F.count(N.fixed_units(F.col(m), model)).alias(count_of(m)))
-    return aggs
+        aggs += fixed_sum_sql(_q(m), m, model)
+        aggs.append(f"count({units_sql(_q(m), model)}) AS {count_of(m)}")
+    return [F.expr(a) for a in aggs]
 
 
 def merge_aggregates(columns: Sequence[str] | None = None) -> list[Column]:
     """Aggregate expressions that merge partials into coarser partials."""
-    return [F.sum(c).alias(c) for c in (columns or partial_columns())]
+    return [F.expr(f"sum({_q(c)}) AS {_q(c)}") for c in (columns or partial_columns())]
 
 
 def record_partials(records: DataFrame, by: Sequence[str], model: RiskModel = DEFAULT_MODEL) -> DataFrame:
@@ -114,13 +143,25 @@ def merge_partials(partials: DataFrame, by: Sequence[str]) -> DataFrame:
     return partials.groupBy(*by).agg(*merge_aggregates(present))
 
 
+def mean_sql(measure: str, model: RiskModel = DEFAULT_MODEL) -> str:
+    """SQL for the exact mean of a measure over its non-null values, from partial columns."""
+    count = _q(count_of(measure))
+    if measure in FRACTIONAL_MEASURES:
+        denominator = f"CAST({count} * {10**model.decimal_scale} AS DECIMAL(20,0))"
+        return f"CAST(try_divide(CAST({units_total_sql(measure)} AS DECIMAL(20,0)), {denominator}) AS DOUBLE)"
+    return f"try_divide(CAST({_q(sum_of(measure))} AS DOUBLE), CAST({count} AS DOUBLE))"
+
+
+def total_sql(measure: str, model: RiskModel = DEFAULT_MODEL) -> str:
+    """SQL for the sum of a measure as double (fractional) or long; null when all values are null."""
+    if measure in FRACTIONAL_MEASURES:
+        return f"CAST({fixed_sum_sql_value(measure, model)} AS DOUBLE)"
+    return f"CAST({_q(sum_of(measure))} AS BIGINT)"
+
+
 def mean_of(measure: str, model: RiskModel = DEFAULT_MODEL) -> Column:
     """Exact mean of a measure over its non-null values, from partial columns."""
-    count = F.col(count_of(measure))
-    if measure in FRACTIONAL_MEASURES:
-        units = N.units_total(F.col(high_of(measure)), F.col(low_of(measure)))
-        return N.units_mean(units, count, model)
-    return N.integer_mean(F.col(sum_of(measure)), count)
+    return F.expr(mean_sql(measure, model))
 
 
 def total_decimal(measure: str, model: RiskModel = DEFAULT_MODEL) -> Column:
@@ -132,5 +173,4 @@ def total_decimal(measure: str, model: RiskModel = DEFAULT_MODEL) -> Column:
 
 def total_of(measure: str, model: RiskModel = DEFAULT_MODEL) -> Column:
     """Sum of a measure, null when all its values are null, as double or long."""
-    total = total_decimal(measure, model)
-    return total.cast("double") if measure in FRACTIONAL_MEASURES else total
+    return F.expr(total_sql(measure, model))

@@ -164,7 +164,7 @@ def country_rollup(wide: DataFrame) -> DataFrame:
             F.sum(score_hundredths(F.col("composite_score"))).alias("__S"),
             F.count("composite_score").alias("__n"),
             F.count(F.lit(1)).alias("supplier_count"),
-            *P.fixed_sum_aggregates(F.col("total_spend"), "total_spend"),
+            *P.fixed_sum_aggregates("total_spend", "total_spend"),
         )
         .withColumn("__spend", P.fixed_sum("total_spend"))
         .select(

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from supplyrisk import schemas
 from supplyrisk.functions import labels
-from supplyrisk.functions.numeric import round_half_even
 from supplyrisk.model import DEFAULT_MODEL, RiskModel
 from supplyrisk.operators import partials as P
 
@@ -67,6 +66,18 @@ def supplier_factors(suppliers: DataFrame, records: DataFrame, model: RiskModel
     return factors_from_partials(per_supplier, suppliers, model).select(*KEY, *FACTOR_COLUMNS)
 
 
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def _scaled_sql(value: str, lo: str, hi: str, invert: bool) -> str:
+    """SQL scaling ``value`` to 0-100 between the bounds; 50 when they are equal."""
+    scaled = f"({value} - {lo}) / ({hi} - {lo}) * 100"
+    if invert:
+        scaled = f"100 - {scaled}"
+    return f"CASE WHEN {hi} = {lo} THEN 50.0D ELSE {scaled} END"
+
+
 def minmax_normalize(df: DataFrame, columns: dict[str, str], invert: tuple[str, ...] = ()) -> DataFrame:
     """Scale each source column to 0-100 over all rows, into the named output column.
 
@@ -76,18 +87,14 @@ def minmax_normalize(df: DataFrame, columns: dict[str, str], invert: tuple[str,
     value stays null. Columns named in ``invert`` become ``100 - n``.
     """
     bounds = df.agg(
-        *[F.min(src).alias(f"__min_{i}") for i, src in enumerate(columns)],
-        *[F.max(src).alias(f"__max_{i}") for i, src in enumerate(columns)],
+        *[F.expr(f"min({_q(src)}) AS __min_{i}") for i, src in enumerate(columns)],
+        *[F.expr(f"max({_q(src)}) AS __max_{i}") for i, src in enumerate(columns)],
     )
-    with_bounds = df.crossJoin(F.broadcast(bounds))
-    out = {}
-    for i, (src, name) in enumerate(columns.items()):
-        lo, hi = F.col(f"__min_{i}"), F.col(f"__max_{i}")
-        scaled = (F.col(src) - lo) / (hi - lo) * 100
-        if src in invert:
-            scaled = 100 - scaled
-        out[name] = F.when(hi == lo, F.lit(50.0)).otherwise(scaled)
-    return with_bounds.withColumns(out).drop(*[c for c in with_bounds.columns if c.startswith("__m")])
+    scaled = [
+        F.expr(f"{_scaled_sql(_q(src), f'__min_{i}', f'__max_{i}', src in invert)} AS {_q(name)}")
+        for i, (src, name) in enumerate(columns.items())
+    ]
+    return df.crossJoin(F.broadcast(bounds)).select(*[F.col(c) for c in df.columns], *scaled)
 
 
 def normalize_factors(factors: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
@@ -97,17 +104,16 @@ def normalize_factors(factors: DataFrame, model: RiskModel = DEFAULT_MODEL) -> D
     return minmax_normalize(factors, mapping, invert)
 
 
-def add_points(normalized: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
-    """Weighted points per factor: scaled value times weight over 100, unrounded."""
-    return normalized.withColumns({f.points: F.col(f.norm) * f.weight / 100 for f in model.factors})
+def _points_sql(f) -> str:
+    """Weighted points of a factor: its scaled value times weight over 100, unrounded."""
+    return f"{_q(f.norm)} * {f.weight} / 100"
 
 
-def add_composite(points: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
-    """Composite score: the points added in factor order, then rounded half to even."""
-    total = None
-    for f in model.factors:
-        total = F.col(f.points) if total is None else total + F.col(f.points)
-    return points.withColumn("composite_score", round_half_even(total, model.score_decimals))
+def _composite_sql(model: RiskModel) -> str:
+    """The points added in factor order, then rounded half to even."""
+    total = " + ".join(f"({_points_sql(f)})" for f in model.factors)
+    scale = float(10**model.score_decimals)
+    return f"rint(({total}) * {scale!r}D) / {scale!r}D"
 
 
 def add_tier(scored: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
@@ -119,9 +125,17 @@ def as_of_column(as_of: _dt.date | str | None) -> Column:
 
 
 def scored_from_factors(factors: DataFrame, model: RiskModel = DEFAULT_MODEL, as_of=None) -> DataFrame:
-    """Factors through scaling, points, composite and tier, with the scoring date."""
-    scored = add_tier(add_composite(add_points(normalize_factors(factors, model), model), model), model)
-    return scored.withColumn("scored_on", as_of_column(as_of))
+    """Factors through scaling, points, composite and tier, with the scoring date, in one projection."""
+    normalized = normalize_factors(factors, model)
+    composite = _composite_sql(model)
+    keep = [F.col(c) for c in factors.columns]
+    return normalized.select(
+        *keep,
+        *[F.expr(f"{_points_sql(f)} AS {_q(f.points)}") for f in model.factors],
+        F.expr(f"{composite} AS composite_score"),
+        F.expr(f"{labels.risk_tier_sql(f'({composite})', model)} AS risk_tier"),
+        as_of_column(as_of).alias("scored_on"),
+    )
 
 
 def scored_suppliers(suppliers: DataFrame, records: DataFrame, model: RiskModel = DEFAULT_MODEL, as_of=None) -> DataFrame:
@@ -146,14 +160,13 @@ def normalized_factors(suppliers: DataFrame, records: DataFrame, model: RiskMode
 
 
 def weighted_factor_scores(suppliers: DataFrame, records: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
-    factors = supplier_factors(suppliers, records, model)
-    return add_points(normalize_factors(factors, model), model).select(*KEY, *[f.points for f in model.factors])
+    normalized = normalize_factors(supplier_factors(suppliers, records, model), model)
+    return normalized.select(*KEY, *[F.expr(f"{_points_sql(f)} AS {_q(f.points)}") for f in model.factors])
 
 
 def composite_scores(suppliers: DataFrame, records: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
-    factors = supplier_factors(suppliers, records, model)
-    scored = add_composite(add_points(normalize_factors(factors, model), model), model)
-    return scored.select(*KEY, "composite_score")
+    normalized = normalize_factors(supplier_factors(suppliers, records, model), model)
+    return normalized.select(*KEY, F.expr(f"{_composite_sql(model)} AS composite_score"))
 
 
 def risk_tiers(suppliers: DataFrame, records: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
