@@ -8,8 +8,11 @@ and cut from its lineage with a reliable checkpoint in the shared folder.
 
 from __future__ import annotations
 
+import threading
 from functools import reduce
 
+from pyspark import InheritableThread
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,7 @@ from supplyrisk.sources import sinks
 from supplyrisk.sources.tables import conform_records
 
 LOAD_COLUMN = "load_id"
+WRITE_PARALLELISM = 4
 INITIAL_LOAD = "initial"
 
 BI_DATASETS = {
@@ -176,12 +180,44 @@ def analyst_datasets(records: DataFrame, scores: DataFrame, model: RiskModel = D
     }
 
 
+def write_all(targets: list[tuple[DataFrame, str]], fmt: str = "parquet", parallel: int = WRITE_PARALLELISM) -> None:
+    """Write independent datasets, submitting up to ``parallel`` Spark jobs at once.
+
+    Each write replaces its own target. Small report datasets use few tasks
+    each, so running their jobs side by side keeps the cluster busy. Worker
+    threads inherit the caller's Spark job properties (job group, scheduler
+    pool), so cancelling the caller's job group stops them too; the first
+    failure is raised once all writes have ended.
+    """
+    pending = list(enumerate(targets))
+    errors: list[tuple[int, BaseException]] = []
+    lock = threading.Lock()
+
+    def work() -> None:
+        while True:
+            with lock:
+                if not pending or errors:
+                    return
+                i, (df, path) = pending.pop(0)
+            try:
+                sinks.write_dataset(df, path, fmt)
+            except BaseException as exc:
+                with lock:
+                    errors.append((i, exc))
+
+    workers = [InheritableThread(target=work) for _ in range(max(1, min(parallel, len(targets))))]
+    for w in workers:
+        w.start()
+    for w in workers:
+        w.join()
+    if errors:
+        raise min(errors, key=lambda e: e[0])[1]
+
+
 def write_datasets(datasets: dict[str, DataFrame], out_dir: str, name_column: str = "dataset", fmt: str = "parquet") -> DataFrame:
     """Write each dataset to ``out_dir/<name>``, replacing earlier output; report rows read back."""
-    paths = {}
-    for name, df in datasets.items():
-        paths[name] = f"{out_dir}/{name}"
-        sinks.write_dataset(df, paths[name], fmt)
+    paths = {name: f"{out_dir}/{name}" for name in datasets}
+    write_all([(df, paths[name]) for name, df in datasets.items()], fmt)
     spark = next(iter(datasets.values())).sparkSession
     return row_counts(spark, paths, name_column, fmt)
 
@@ -209,25 +245,28 @@ def full_risk_refresh(
     """
     spark = suppliers.sparkSession
     tables = f"{out_dir}/tables"
-    store_source_tables(suppliers, records, tables).collect()
+    store_source_tables(suppliers, records, tables)
     stored_suppliers, stored_records = read_stored_tables(spark, tables)
     wide = persist_wide(S.scored_suppliers(stored_suppliers, stored_records, model, as_of))
     snapshot_path = f"{out_dir}/risk_scores"
     scores = publish_scores(wide, snapshot_path)
-    write_datasets(console_datasets(wide), f"{out_dir}/console", fmt=fmt).collect()
-    write_datasets(chart_datasets(wide, model), f"{out_dir}/charts", fmt=fmt).collect()
-    export_bi(stored_records, scores, wide, f"{out_dir}/bi", fmt, model).collect()
+    reports = [(df, f"{out_dir}/console/{name}") for name, df in console_datasets(wide).items()]
+    reports += [(df, f"{out_dir}/charts/{name}") for name, df in chart_datasets(wide, model).items()]
+    reports += [(df, f"{out_dir}/bi/{name}") for name, df in bi_datasets(stored_records, scores, wide, model).items()]
+    write_all(reports, fmt)
     return R.risk_summary(sinks.read_dataset(spark, snapshot_path, schema=schemas.RISK_SCORES))
 
 
 def data_quality_gate(suppliers: DataFrame, records: DataFrame, out_dir: str) -> DataFrame:
     """Report constraint violations and split records into quarantined and accepted tables."""
-    classified = Q.classify_records(suppliers, records)
     ensure_checkpoint_dir(suppliers.sparkSession)
-    classified = classified.checkpoint(eager=True)
-    sinks.write_dataset(
-        classified.filter(F.size("reasons") > 0).select("id", "supplier_id", "material", "reasons"),
-        f"{out_dir}/quarantine",
+    classified = Q.classify_records(suppliers, records).checkpoint(eager=True)
+    write_all(
+        [
+            (classified.filter(F.size("reasons") > 0).select("id", "supplier_id", "material", "reasons"),
+             f"{out_dir}/quarantine"),
+            (classified.filter(F.size("reasons") == 0).select(*records.columns), f"{out_dir}/accepted"),
+            (Q.constraint_violations(suppliers, records), f"{out_dir}/violations"),
+        ]
     )
-    sinks.write_dataset(classified.filter(F.size("reasons") == 0).select(*records.columns), f"{out_dir}/accepted")
-    return sinks.write_and_read(suppliers.sparkSession, Q.constraint_violations(suppliers, records), f"{out_dir}/violations")
+    return sinks.read_dataset(suppliers.sparkSession, f"{out_dir}/violations", schema=Q.VIOLATIONS)
