@@ -13,7 +13,10 @@ becomes a broadcast join at run time when the dimension turns out small.
 ``with_position`` numbers rows 0..n-1 in a total order without pulling the
 data through one task: rows are range-partitioned on the order, numbered
 within each partition, and offset by the row counts of earlier partitions,
-a table with one row per partition.
+a table with one row per partition. The numbered rows are checkpointed once,
+so the partition sizes and the rows they offset come from the same
+partitioning, whatever sampling or adaptive coalescing would pick on a
+second evaluation.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplyrisk.plans.workspace import ensure_checkpoint_dir
+
 DEFAULT_ROWS_PER_SPLIT = 1_000_000
 
 _SALT = "__salt"
@@ -77,12 +82,18 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     positions are deterministic. The work is spread over ``partitions`` range
     partitions (the session's shuffle partition count by default).
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("__rowid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("__part", F.shiftright(F.col("__rowid"), 33)).withColumn(
-        "__local", F.col("__rowid") - F.shiftleft(F.col("__part"), 33)
+    rowid = F.monotonically_increasing_id()
+    tagged = ranged.select("*", rowid.alias("__rowid"))
+    tagged = tagged.select(
+        "*",
+        F.shiftright(F.col("__rowid"), 33).alias("__part"),
+        (F.col("__rowid") - F.shiftleft(F.shiftright(F.col("__rowid"), 33), 33)).alias("__local"),
     )
+    ensure_checkpoint_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
     # One row per partition: cumulating it in a single task is bounded by the partition count.
     offsets = sizes.withColumn(

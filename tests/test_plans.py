@@ -72,3 +72,12 @@ def test_record_grain_queries_aggregate_before_joining(spark, data_dir):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         first_join = plan.find("Join")
         assert plan.find("Aggregate", first_join) > first_join
+
+
+def test_position_over_a_shuffled_input(spark):
+    grouped = spark.range(0, 20000).groupBy((F.col("id") % 4999).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    scored = grouped.select("k", (F.col("k") % 101).cast("double").alias("score"))
+    rows = with_position(scored, [F.col("score").desc(), F.col("k").asc()], partitions=16).collect()
+    assert sorted(r.position for r in rows) == list(range(4999))
+    by_position = [(r.score, r.k) for r in sorted(rows, key=lambda r: r.position)]
+    assert by_position == sorted(by_position, key=lambda x: (-x[0], x[1]))
