@@ -94,10 +94,22 @@ PAIR_GRAIN = ["supplier_id", "material"]
 COMPLIANCE_GRAIN = ["supplier_id", "regulatory_compliance", "last_audit_days_ago"]
 
 
-def _paired(pairs: DataFrame, scores: DataFrame, rows_per_split: int) -> DataFrame:
-    """Supplier-material partials paired with each score row of their supplier id."""
+def supplier_rows(per_supplier: DataFrame | None) -> DataFrame | None:
+    """Record counts per supplier id from per-supplier partials, as hot-key counts."""
+    if per_supplier is None:
+        return None
+    return per_supplier.select("supplier_id", F.col(P.ROWS).alias("__rows"))
+
+
+def _paired(pairs: DataFrame, scores: DataFrame, rows_per_split: int, per_supplier: DataFrame | None = None) -> DataFrame:
+    """Supplier-material partials paired with each score row of their supplier id.
+
+    A supplier id's record count bounds its number of supplier-material
+    groups, so per-supplier partials, when given, stand in for a counting
+    pass over the pairs.
+    """
     return skew_safe_join(pairs, scored_view(scores), "supplier_id", rows_per_split=rows_per_split,
-                          salt_columns=PAIR_GRAIN)
+                          salt_columns=PAIR_GRAIN, key_rows=supplier_rows(per_supplier))
 
 
 def country_dependency(
@@ -105,21 +117,30 @@ def country_dependency(
     scores: DataFrame,
     model: RiskModel = DEFAULT_MODEL,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    per_supplier: DataFrame | None = None,
 ) -> DataFrame:
-    """Suppliers, materials, spend, spend share, record-weighted mean score and alert per country and region."""
-    return country_dependency_from_pairs(P.record_partials(records, PAIR_GRAIN, model), scores, rows_per_split)
+    """Suppliers, materials, spend, spend share, record-weighted mean score and alert per country and region.
+
+    ``per_supplier``, the records' partials per supplier id (all ids, orphans
+    included), may be given to take the spend total and hot-key counts from
+    it instead of from further passes over the records.
+    """
+    pairs = P.record_partials(records, PAIR_GRAIN, model)
+    return country_dependency_from_pairs(pairs, scores, rows_per_split, per_supplier)
 
 
-def country_dependency_from_pairs(pairs: DataFrame, scores: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+def country_dependency_from_pairs(
+    pairs: DataFrame, scores: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT, per_supplier: DataFrame | None = None
+) -> DataFrame:
     """Country dependency from partials per supplier id and material (all ids, orphans included)."""
-    joined = _paired(pairs, scores, rows_per_split)
+    joined = _paired(pairs, scores, rows_per_split, per_supplier)
     grouped = joined.groupBy("country", "region").agg(
         F.count_distinct("supplier_id").alias("supplier_count"),
         F.count_distinct("material").alias("unique_materials"),
         *spend_sums(),
         *weighted_score_sums(F.col(P.ROWS)),
     ).withColumn("__spend", spend_total())
-    return _country_result(grouped, total_spend(pairs))
+    return _country_result(grouped, total_spend(pairs if per_supplier is None else per_supplier))
 
 
 def _country_result(grouped: DataFrame, total: DataFrame) -> DataFrame:
@@ -176,16 +197,22 @@ def sole_source_materials(
     scores: DataFrame,
     model: RiskModel = DEFAULT_MODEL,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    per_supplier: DataFrame | None = None,
 ) -> DataFrame:
     """Each material classified as single-source, partially sole-sourced or multi-sourced."""
-    return sole_source_from_pairs(P.record_partials(records, PAIR_GRAIN, model), scores, model, rows_per_split)
+    pairs = P.record_partials(records, PAIR_GRAIN, model)
+    return sole_source_from_pairs(pairs, scores, model, rows_per_split, per_supplier)
 
 
 def sole_source_from_pairs(
-    pairs: DataFrame, scores: DataFrame, model: RiskModel = DEFAULT_MODEL, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT
+    pairs: DataFrame,
+    scores: DataFrame,
+    model: RiskModel = DEFAULT_MODEL,
+    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    per_supplier: DataFrame | None = None,
 ) -> DataFrame:
     """Material sourcing classification from partials per supplier id and material."""
-    joined = _paired(pairs, scores, rows_per_split)
+    joined = _paired(pairs, scores, rows_per_split, per_supplier)
     grouped = joined.groupBy("material").agg(
         F.count_distinct("supplier_id").alias("supplier_count"),
         F.sum(P.SOLE_ROWS).alias("sole_source_suppliers"),

@@ -34,12 +34,14 @@ _SALT = "__salt"
 _SPLITS = "__splits"
 
 
-def hot_keys(big: DataFrame, key: str, rows_per_split: int) -> DataFrame:
+def hot_keys(big: DataFrame, key: str, rows_per_split: int, key_rows: DataFrame | None = None) -> DataFrame:
     """Keys of ``big`` holding more than ``rows_per_split`` rows, with a split count each.
 
-    At most ``rows(big) / rows_per_split`` keys qualify.
+    ``key_rows`` (``key``, ``__rows``) may supply known row counts per key, or
+    upper bounds of them, instead of a pass over ``big``. At most
+    ``rows / rows_per_split`` keys qualify.
     """
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    counts = key_rows if key_rows is not None else big.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
     return counts.filter(F.col("__rows") > rows_per_split).select(
         key, F.ceil(F.col("__rows") / rows_per_split).cast("int").alias(_SPLITS)
     )
@@ -52,6 +54,7 @@ def skew_safe_join(
     how: str = "inner",
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
     salt_columns: Sequence[str] | None = None,
+    key_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``key``, splitting keys too big for one task.
 
@@ -59,11 +62,11 @@ def skew_safe_join(
     kept). A hot key's rows are spread over its splits by a hash of
     ``salt_columns`` (all columns of ``big`` by default), so the assignment is
     deterministic and survives task retries; the matching rows of ``small`` are
-    repeated once per split.
+    repeated once per split. ``key_rows`` is passed to ``hot_keys``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = F.broadcast(hot_keys(big, key, rows_per_split))
+    hot = F.broadcast(hot_keys(big, key, rows_per_split, key_rows))
     cols = list(salt_columns or big.columns)
     splits = F.coalesce(F.col(_SPLITS), F.lit(1))
     salted_big = big.join(hot, key, "left").withColumn(

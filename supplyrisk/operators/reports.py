@@ -22,6 +22,7 @@ from supplyrisk.operators.analytics import (
     scored_view,
     spend_sums,
     spend_total,
+    supplier_rows,
     weighted_score_sums,
 )
 from supplyrisk.operators.joins import DEFAULT_ROWS_PER_SPLIT, skew_safe_join, with_position
@@ -136,16 +137,19 @@ def enriched_records(
     scores: DataFrame,
     with_key: bool = False,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    per_supplier: DataFrame | None = None,
 ) -> DataFrame:
     """Every record paired with each score row of its supplier id.
 
     With ``with_key`` the record id and the supplier id lead the columns, so
     BI tools can relate the detail to the score table; ``records`` must then
-    carry the ``id`` column.
+    carry the ``id`` column. ``per_supplier`` partials, when given, supply the
+    record counts per supplier id for hot-key detection.
     """
     score_cols = scores.select(*KEY, "composite_score", "risk_tier")
     record_cols = (["id"] if with_key else []) + ["supplier_id"] + RECORD_VIEW_COLUMNS
-    joined = skew_safe_join(records.select(*record_cols), score_cols, "supplier_id", rows_per_split=rows_per_split)
+    joined = skew_safe_join(records.select(*record_cols), score_cols, "supplier_id", rows_per_split=rows_per_split,
+                            key_rows=supplier_rows(per_supplier))
     lead = ["id", "supplier_id"] if with_key else []
     return joined.select(*lead, "supplier_name", "country", "region", *RECORD_VIEW_COLUMNS, "composite_score", "risk_tier")
 
@@ -184,6 +188,7 @@ def material_risk(
     model: RiskModel = DEFAULT_MODEL,
     approximate: bool = False,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    per_supplier: DataFrame | None = None,
 ) -> DataFrame:
     """Record-weighted mean score, distinct supplier names and spend per material.
 
@@ -192,7 +197,7 @@ def material_risk(
     """
     pairs = P.record_partials(records.filter(F.col("material").isNotNull()), ["supplier_id", "material"], model)
     joined = skew_safe_join(pairs, scored_view(scores), "supplier_id", rows_per_split=rows_per_split,
-                            salt_columns=["supplier_id", "material"])
+                            salt_columns=["supplier_id", "material"], key_rows=supplier_rows(per_supplier))
     names = (
         F.approx_count_distinct("supplier_name", 0.01) if approximate else F.count_distinct("supplier_name")
     ).alias("supplier_count")

@@ -18,7 +18,8 @@ from supplyrisk.operators import quality as Q
 from supplyrisk.operators import reports as R
 from supplyrisk.operators import scoring as S
 from supplyrisk.plans import runs
-from supplyrisk.plans.workspace import run_dir
+from supplyrisk.operators import partials as P
+from supplyrisk.plans.workspace import ensure_checkpoint_dir, run_dir
 from supplyrisk.sources import sinks
 from supplyrisk.sources import tables as T
 
@@ -49,6 +50,19 @@ def scores_of(spark: SparkSession, source: str) -> DataFrame:
     return S.risk_scores(wide_of(spark, source))
 
 
+def supplier_partials_of(spark: SparkSession, source: str) -> DataFrame:
+    """The records' partials per supplier id, computed once and checkpointed in the shared folder."""
+    ensure_checkpoint_dir(spark)
+    return P.record_partials(records_of(spark, source), ["supplier_id"]).checkpoint(eager=True)
+
+
+def shared_scores(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    """Per-supplier partials and the score rows derived from them, for record-grain queries."""
+    per_supplier = supplier_partials_of(spark, source)
+    factors = S.factors_from_partials(per_supplier, suppliers_of(spark, source))
+    return per_supplier, S.risk_scores(S.scored_from_factors(factors, as_of=AS_OF))
+
+
 # ---------------------------------------------------------------- sources
 
 
@@ -119,7 +133,8 @@ def supplier_dashboard(spark: SparkSession, source: str) -> DataFrame:
 
 
 def country_dependency(spark: SparkSession, source: str) -> DataFrame:
-    return A.country_dependency(records_of(spark, source), scores_of(spark, source))
+    per_supplier, scores = shared_scores(spark, source)
+    return A.country_dependency(records_of(spark, source), scores, per_supplier=per_supplier)
 
 
 def approx_country_dependency(spark: SparkSession, source: str) -> DataFrame:
@@ -127,7 +142,8 @@ def approx_country_dependency(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sole_source_materials(spark: SparkSession, source: str) -> DataFrame:
-    return A.sole_source_materials(records_of(spark, source), scores_of(spark, source))
+    per_supplier, scores = shared_scores(spark, source)
+    return A.sole_source_materials(records_of(spark, source), scores, per_supplier=per_supplier)
 
 
 def high_risk_watchlist(spark: SparkSession, source: str) -> DataFrame:
@@ -174,11 +190,13 @@ def spend_vs_risk(spark: SparkSession, source: str) -> DataFrame:
 
 
 def enriched_records(spark: SparkSession, source: str) -> DataFrame:
-    return R.enriched_records(records_of(spark, source), scores_of(spark, source))
+    per_supplier, scores = shared_scores(spark, source)
+    return R.enriched_records(records_of(spark, source), scores, per_supplier=per_supplier)
 
 
 def enriched_records_keyed(spark: SparkSession, source: str) -> DataFrame:
-    return R.enriched_records(stored_records_of(spark, source), scores_of(spark, source), with_key=True)
+    per_supplier, scores = shared_scores(spark, source)
+    return R.enriched_records(stored_records_of(spark, source), scores, with_key=True, per_supplier=per_supplier)
 
 
 def country_rollup(spark: SparkSession, source: str) -> DataFrame:
@@ -186,11 +204,13 @@ def country_rollup(spark: SparkSession, source: str) -> DataFrame:
 
 
 def material_risk(spark: SparkSession, source: str) -> DataFrame:
-    return R.material_risk(records_of(spark, source), scores_of(spark, source))
+    per_supplier, scores = shared_scores(spark, source)
+    return R.material_risk(records_of(spark, source), scores, per_supplier=per_supplier)
 
 
 def approx_material_risk(spark: SparkSession, source: str) -> DataFrame:
-    return R.material_risk(records_of(spark, source), scores_of(spark, source), approximate=True)
+    per_supplier, scores = shared_scores(spark, source)
+    return R.material_risk(records_of(spark, source), scores, approximate=True, per_supplier=per_supplier)
 
 
 # ---------------------------------------------------------------- data quality
