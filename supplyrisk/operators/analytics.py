@@ -166,6 +166,14 @@ def _country_result(grouped: DataFrame, total: DataFrame) -> DataFrame:
     )
 
 
+def supplier_sketches(records: DataFrame, model: RiskModel = DEFAULT_MODEL, lg_config_k: int = 14) -> DataFrame:
+    """Per supplier id: exact partials and an HLL sketch of its materials, in one pass over the records."""
+    return records.groupBy("supplier_id").agg(
+        *P.partial_aggregates(model),
+        F.hll_sketch_agg(F.col("material"), lg_config_k).alias("__materials"),
+    )
+
+
 def approx_country_dependency(
     records: DataFrame,
     scores: DataFrame,
@@ -178,13 +186,14 @@ def approx_country_dependency(
     and an HLL sketch of its materials; sketches are unioned per country, so
     no supplier-material pairs are ever shuffled.
     """
-    per = records.groupBy("supplier_id").agg(
-        *P.partial_aggregates(model),
-        F.hll_sketch_agg(F.col("material"), lg_config_k).alias("__materials"),
-    )
+    return approx_country_dependency_from_sketches(supplier_sketches(records, model, lg_config_k), scores)
+
+
+def approx_country_dependency_from_sketches(per: DataFrame, scores: DataFrame) -> DataFrame:
+    """Approximate country dependency from ``supplier_sketches`` rows (all ids, orphans included)."""
     joined = per.join(scored_view(scores), "supplier_id")
     grouped = joined.groupBy("country", "region").agg(
-        F.approx_count_distinct("supplier_id", 0.01).alias("supplier_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("supplier_id"), 14)).alias("supplier_count"),
         F.hll_sketch_estimate(F.hll_union_agg(F.col("__materials"))).alias("unique_materials"),
         *spend_sums(),
         *weighted_score_sums(F.col(P.ROWS)),

@@ -192,14 +192,16 @@ def material_risk(
 ) -> DataFrame:
     """Record-weighted mean score, distinct supplier names and spend per material.
 
-    With ``approximate`` the name count is an HLL estimate, which saves the
-    shuffle of distinct material-name pairs.
+    With ``approximate`` the name count is an HLL sketch estimate (exact for
+    small counts), which saves the shuffle of distinct material-name pairs.
     """
     pairs = P.record_partials(records.filter(F.col("material").isNotNull()), ["supplier_id", "material"], model)
     joined = skew_safe_join(pairs, scored_view(scores), "supplier_id", rows_per_split=rows_per_split,
                             salt_columns=["supplier_id", "material"], key_rows=supplier_rows(per_supplier))
     names = (
-        F.approx_count_distinct("supplier_name", 0.01) if approximate else F.count_distinct("supplier_name")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("supplier_name"), 14))
+        if approximate
+        else F.count_distinct("supplier_name")
     ).alias("supplier_count")
     grouped = joined.groupBy("material").agg(names, *spend_sums(), *weighted_score_sums(F.col(P.ROWS))).withColumn(
         "__spend", spend_total()

@@ -138,7 +138,12 @@ def country_dependency(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_country_dependency(spark: SparkSession, source: str) -> DataFrame:
-    return A.approx_country_dependency(records_of(spark, source), scores_of(spark, source))
+    """One pass over the records: per-supplier partials and material sketches feed both scores and counts."""
+    ensure_checkpoint_dir(spark)
+    per = A.supplier_sketches(records_of(spark, source)).checkpoint(eager=True)
+    factors = S.factors_from_partials(per.drop("__materials"), suppliers_of(spark, source))
+    scores = S.risk_scores(S.scored_from_factors(factors, as_of=AS_OF))
+    return A.approx_country_dependency_from_sketches(per, scores)
 
 
 def sole_source_materials(spark: SparkSession, source: str) -> DataFrame:
