@@ -72,7 +72,11 @@ def asc_last(name: str) -> Column:
 
 def supplier_dashboard(records: DataFrame, scores: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
     """Operating metrics of each scored supplier beside its score and tier, riskiest first."""
-    per = P.record_partials(records, ["supplier_id"], model)
+    return supplier_dashboard_from_partials(P.record_partials(records, ["supplier_id"], model), scores, model)
+
+
+def supplier_dashboard_from_partials(per: DataFrame, scores: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+    """The dashboard from record partials per supplier id."""
     joined = per.join(scores, "supplier_id")
     return joined.select(
         *KEY,
@@ -91,6 +95,7 @@ def supplier_dashboard(records: DataFrame, scores: DataFrame, model: RiskModel =
 
 
 PAIR_GRAIN = ["supplier_id", "material"]
+STATUS_GRAIN = ["supplier_id", "regulatory_compliance"]
 COMPLIANCE_GRAIN = ["supplier_id", "regulatory_compliance", "last_audit_days_ago"]
 
 
@@ -244,7 +249,14 @@ def high_risk_watchlist(
     records: DataFrame, scores: DataFrame, min_score: float = 40, model: RiskModel = DEFAULT_MODEL
 ) -> DataFrame:
     """Exposure of suppliers scoring at least ``min_score``, once per compliance status."""
-    per = P.record_partials(records, ["supplier_id", "regulatory_compliance"], model)
+    per = P.record_partials(records, STATUS_GRAIN, model)
+    return high_risk_from_partials(per, scores, min_score, model)
+
+
+def high_risk_from_partials(
+    per: DataFrame, scores: DataFrame, min_score: float = 40, model: RiskModel = DEFAULT_MODEL
+) -> DataFrame:
+    """The watchlist from record partials per supplier id and compliance status (or a finer grain)."""
     risky = scores.filter(F.col("composite_score") >= F.lit(min_score))
     group = ["supplier_id", "supplier_name", "country", "composite_score", "risk_tier", "regulatory_compliance"]
     merged = per.join(risky, "supplier_id").groupBy(*group).agg(*P.merge_aggregates(
@@ -271,9 +283,13 @@ def high_risk_watchlist(
     )
 
 
+def critical_threshold(model: RiskModel = DEFAULT_MODEL) -> float:
+    return model.tiers[0][0]
+
+
 def critical_watchlist(records: DataFrame, scores: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
     """The watchlist of suppliers at the critical threshold."""
-    return high_risk_watchlist(records, scores, min_score=model.tiers[0][0], model=model)
+    return high_risk_watchlist(records, scores, min_score=critical_threshold(model), model=model)
 
 
 def compliance_gaps(
@@ -324,6 +340,13 @@ def spend_risk_index(
 ) -> DataFrame:
     """Spend share, spend-times-risk index and spend-risk quadrant per supplier."""
     per = P.record_partials(records, ["supplier_id"], model)
+    return spend_risk_from_partials(per, scores, min_score, high_spend)
+
+
+def spend_risk_from_partials(
+    per: DataFrame, scores: DataFrame, min_score: float = 40, high_spend: float = 5_000_000
+) -> DataFrame:
+    """The spend-risk index from record partials per supplier id (all ids, orphans included)."""
     group = ["supplier_name", "country", "composite_score", "risk_tier"]
     merged = per.join(scores, "supplier_id").groupBy(*group).agg(*spend_sums()).withColumn("__spend", spend_total())
     spend = F.col("__spend")

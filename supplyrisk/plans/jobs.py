@@ -50,17 +50,22 @@ def scores_of(spark: SparkSession, source: str) -> DataFrame:
     return S.risk_scores(wide_of(spark, source))
 
 
-def supplier_partials_of(spark: SparkSession, source: str) -> DataFrame:
-    """The records' partials per supplier id, computed once and checkpointed in the shared folder."""
+def grain_partials_and_scores(spark: SparkSession, source: str, grain: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Record partials at ``grain`` computed once (checkpointed) and the score rows merged from them.
+
+    The grain includes the supplier id, so merging the partials to supplier
+    grain gives the scoring aggregates; the records are scanned once.
+    """
     ensure_checkpoint_dir(spark)
-    return P.record_partials(records_of(spark, source), ["supplier_id"]).checkpoint(eager=True)
+    per = P.record_partials(records_of(spark, source), grain).checkpoint(eager=True)
+    per_supplier = per if grain == ["supplier_id"] else P.merge_partials(per, ["supplier_id"])
+    factors = S.factors_from_partials(per_supplier, suppliers_of(spark, source))
+    return per, S.risk_scores(S.scored_from_factors(factors, as_of=AS_OF))
 
 
 def shared_scores(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    """Per-supplier partials and the score rows derived from them, for record-grain queries."""
-    per_supplier = supplier_partials_of(spark, source)
-    factors = S.factors_from_partials(per_supplier, suppliers_of(spark, source))
-    return per_supplier, S.risk_scores(S.scored_from_factors(factors, as_of=AS_OF))
+    """Checkpointed per-supplier partials and the score rows derived from them."""
+    return grain_partials_and_scores(spark, source, ["supplier_id"])
 
 
 # ---------------------------------------------------------------- sources
@@ -129,7 +134,8 @@ def null_score_suppliers(spark: SparkSession, source: str) -> DataFrame:
 
 
 def supplier_dashboard(spark: SparkSession, source: str) -> DataFrame:
-    return A.supplier_dashboard(records_of(spark, source), scores_of(spark, source))
+    per, scores = grain_partials_and_scores(spark, source, ["supplier_id"])
+    return A.supplier_dashboard_from_partials(per, scores)
 
 
 def country_dependency(spark: SparkSession, source: str) -> DataFrame:
@@ -152,19 +158,23 @@ def sole_source_materials(spark: SparkSession, source: str) -> DataFrame:
 
 
 def high_risk_watchlist(spark: SparkSession, source: str) -> DataFrame:
-    return A.high_risk_watchlist(records_of(spark, source), scores_of(spark, source))
+    per, scores = grain_partials_and_scores(spark, source, A.STATUS_GRAIN)
+    return A.high_risk_from_partials(per, scores)
 
 
 def critical_watchlist(spark: SparkSession, source: str) -> DataFrame:
-    return A.critical_watchlist(records_of(spark, source), scores_of(spark, source))
+    per, scores = grain_partials_and_scores(spark, source, A.STATUS_GRAIN)
+    return A.high_risk_from_partials(per, scores, min_score=A.critical_threshold())
 
 
 def compliance_gaps(spark: SparkSession, source: str) -> DataFrame:
-    return A.compliance_gaps(records_of(spark, source), scores_of(spark, source))
+    per, scores = grain_partials_and_scores(spark, source, A.COMPLIANCE_GRAIN)
+    return A.compliance_gaps_from_partials(per, scores)
 
 
 def spend_risk_index(spark: SparkSession, source: str) -> DataFrame:
-    return A.spend_risk_index(records_of(spark, source), scores_of(spark, source))
+    per, scores = grain_partials_and_scores(spark, source, ["supplier_id"])
+    return A.spend_risk_from_partials(per, scores)
 
 
 # ---------------------------------------------------------------- reports
