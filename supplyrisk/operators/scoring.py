@@ -42,7 +42,7 @@ def supplier_dimension(suppliers: DataFrame) -> DataFrame:
 def factors_from_partials(per_supplier: DataFrame, suppliers: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
     """Supplier factors from partials already merged per supplier id.
 
-    The result keeps the partial columns after the contract columns, for
+    The result keeps the partial columns after the published columns, for
     queries that report further per-supplier figures.
     """
     joined = per_supplier.join(supplier_dimension(suppliers), "supplier_id")

@@ -1,9 +1,9 @@
-"""Reference SQL for the jobs whose result plain SQL can state.
+"""DuckDB SQL for the jobs whose result plain SQL can state.
 
-Each ``.sql`` file beside the operator modules computes one job's result in
-DuckDB over views named after the stored tables. Files share one prefix of
-common table expressions (``sql/scores_prefix.sql``) that derives the
-supplier scores; tests compare each job with its SQL.
+Each ``.sql`` file in ``supplyrisk/sql``, named after its job, computes that
+job's result in DuckDB over views named after the stored tables. Files share
+one prefix of common table expressions (``_scores_prefix.sql``) that derives
+the supplier scores; tests compare each job with its SQL.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Jobs over a source folder holding ``supplier_master``, ``supply_chain_records`` and ``record_feed``.
 
 Each job takes a SparkSession and the folder, reads the tables it needs with
-their contract schemas and returns its result as a DataFrame. Jobs that write
+their declared schemas and returns its result as a DataFrame. Jobs that write
 keep their outputs in a fresh folder under the shared checkpoint directory and
 return what they read back. Scores use the reporting period's pinned date
 ``AS_OF``.

@@ -77,7 +77,7 @@ def stored_suppliers_path(tables_dir: str) -> str:
 
 
 def store_source_tables(suppliers: DataFrame, records: DataFrame, tables_dir: str) -> DataFrame:
-    """Store both inputs in their contract schemas, replacing earlier contents; report rows read back.
+    """Store both inputs in their declared schemas, replacing earlier contents; report rows read back.
 
     Records are stored partitioned by load, the initial load first; later feed
     loads add partitions of their own.
@@ -94,7 +94,7 @@ def store_source_tables(suppliers: DataFrame, records: DataFrame, tables_dir: st
 
 
 def read_stored_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The stored supplier and record tables, in their contract schemas."""
+    """The stored supplier and record tables, in their declared schemas."""
     suppliers = sinks.read_dataset(spark, stored_suppliers_path(tables_dir), schema=schemas.SUPPLIERS)
     records = sinks.read_dataset(spark, stored_records_path(tables_dir)).select(*schemas.RECORD_COLUMNS)
     return suppliers, records

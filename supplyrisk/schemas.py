@@ -1,4 +1,4 @@
-"""Contract schemas of the stored tables and of the raw record feed."""
+"""Declared schemas of the stored tables and of the raw record feed."""
 
 from pyspark.sql.types import (
     BooleanType,
@@ -23,7 +23,7 @@ SUPPLIERS = StructType(
     ]
 )
 
-# The record contract: the stored load id and the copied supplier attributes
+# The record schema: the stored load id and the copied supplier attributes
 # are not part of it.
 RECORDS = StructType(
     [
@@ -43,7 +43,7 @@ RECORDS = StructType(
 )
 RECORD_COLUMNS = tuple(f.name for f in RECORDS.fields)
 
-# The stored fact as loaded: the contract columns plus the load row id.
+# The stored fact as loaded: the record columns plus the load row id.
 STORED_RECORDS = StructType([StructField("id", LongType())] + RECORDS.fields)
 
 # The raw feed as it arrives from the source system.

@@ -1,6 +1,6 @@
 """Typed readers for the stored tables and the raw record feed.
 
-Readers apply the contract schema on read, so Parquet returns only the listed
+Readers apply the declared schema on read, so Parquet returns only the listed
 columns (column pruning reaches the scan) and ignores any other stored column.
 Text is returned exactly as stored.
 """
@@ -19,12 +19,12 @@ def read_suppliers(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 
 
 def read_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The stored records with the contract schema, one row per stored row."""
+    """The stored records with the declared record schema, one row per stored row."""
     return spark.read.schema(schemas.RECORDS).format(fmt).load(path)
 
 
 def read_stored_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The stored records with their load row id in front of the contract columns."""
+    """The stored records with their load row id in front of the record columns."""
     return spark.read.schema(schemas.STORED_RECORDS).format(fmt).load(path)
 
 
@@ -49,7 +49,7 @@ def without_nan(col: Column) -> Column:
 
 
 def conform_records(feed: DataFrame) -> DataFrame:
-    """Cast raw feed rows to the stored record contract.
+    """Cast raw feed rows to the stored record schema.
 
     The boolean sole-source flag becomes 1/0 (null stays null), NaN measures
     become null, the record date is parsed strictly, and the incident count,

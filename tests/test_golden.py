@@ -149,9 +149,9 @@ def test_record_views(tables):
 
 def test_record_weighted_and_supplier_means_differ(tables):
     _, records, wide, scores = tables
-    india_q2 = [r for r in A.country_dependency(records, scores).collect() if r.country == "India"][0]
+    india_records = [r for r in A.country_dependency(records, scores).collect() if r.country == "India"][0]
     india_rollup = [r for r in R.country_rollup(wide).collect() if r.country == "India"][0]
-    assert india_q2.avg_risk_score == 86.67 and india_rollup.avg_risk_score == 80.0
+    assert india_records.avg_risk_score == 86.67 and india_rollup.avg_risk_score == 80.0
 
 
 def test_constraint_violations(spark, tables):

@@ -1,4 +1,4 @@
-"""Every job that reference SQL can state, compared with that SQL run in DuckDB over the same tables."""
+"""Every job whose result SQL can state, compared with that SQL run in DuckDB over the same tables."""
 
 import pytest
 
