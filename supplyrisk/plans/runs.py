@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from supplyrisk import schemas
 from supplyrisk.model import DEFAULT_MODEL, RiskModel
 from supplyrisk.operators import analytics as A
+from supplyrisk.operators import partials as P
 from supplyrisk.operators import quality as Q
 from supplyrisk.operators import reports as R
 from supplyrisk.operators import scoring as S
@@ -161,22 +162,38 @@ def chart_datasets(wide: DataFrame, model: RiskModel = DEFAULT_MODEL) -> dict[st
 
 
 def bi_datasets(records: DataFrame, scores: DataFrame, wide: DataFrame, model: RiskModel = DEFAULT_MODEL) -> dict[str, DataFrame]:
+    # The wide frame carries each supplier id's record count, which stands in
+    # for a counting pass over the records when finding hot keys.
+    per_supplier = wide.select("supplier_id", P.ROWS).distinct()
     return {
-        "Full_Supply_Chain_Data": R.enriched_records(records, scores),
+        "Full_Supply_Chain_Data": R.enriched_records(records, scores, per_supplier=per_supplier),
         "Risk_Scores_Summary": R.risk_summary(scores),
         "Country_Risk_Rollup": R.country_rollup(wide),
-        "Material_Risk_View": R.material_risk(records, scores, model),
+        "Material_Risk_View": R.material_risk(records, scores, model, per_supplier=per_supplier),
     }
 
 
 def analyst_datasets(records: DataFrame, scores: DataFrame, model: RiskModel = DEFAULT_MODEL) -> dict[str, DataFrame]:
+    """The six analyst queries against one score snapshot, sharing two passes over the records.
+
+    Partials per supplier, compliance status and audit age are computed once
+    and checkpointed; the dashboard, watchlist, compliance gaps and spend
+    index merge them to their own grain. The material queries take one more
+    pass at supplier-material grain, with the spend total and hot-key counts
+    from the checkpoint.
+    """
+    ensure_checkpoint_dir(records.sparkSession)
+    fine = P.record_partials(records, A.COMPLIANCE_GRAIN, model).checkpoint(eager=True)
+    per_supplier = P.merge_partials(fine, ["supplier_id"])
+    per_status = P.merge_partials(fine, A.STATUS_GRAIN)
+    pairs = P.record_partials(records, A.PAIR_GRAIN, model)
     return {
-        "supplier_dashboard": A.supplier_dashboard(records, scores, model),
-        "country_dependency": A.country_dependency(records, scores, model),
-        "sole_source_materials": A.sole_source_materials(records, scores, model),
-        "high_risk_watchlist": A.high_risk_watchlist(records, scores, model=model),
-        "compliance_gaps": A.compliance_gaps(records, scores, model=model),
-        "spend_risk_index": A.spend_risk_index(records, scores, model=model),
+        "supplier_dashboard": A.supplier_dashboard_from_partials(per_supplier, scores, model),
+        "country_dependency": A.country_dependency_from_pairs(pairs, scores, per_supplier=per_supplier),
+        "sole_source_materials": A.sole_source_from_pairs(pairs, scores, model, per_supplier=per_supplier),
+        "high_risk_watchlist": A.high_risk_from_partials(per_status, scores, model=model),
+        "compliance_gaps": A.compliance_gaps_from_partials(fine, scores),
+        "spend_risk_index": A.spend_risk_from_partials(per_supplier, scores),
     }
 
 
