@@ -55,6 +55,7 @@ def skew_safe_join(
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
     salt_columns: Sequence[str] | None = None,
     key_rows: DataFrame | None = None,
+    spread_copies: bool = False,
 ) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``key``, splitting keys too big for one task.
 
@@ -63,15 +64,25 @@ def skew_safe_join(
     ``salt_columns`` (all columns of ``big`` by default), so the assignment is
     deterministic and survives task retries; the matching rows of ``small`` are
     repeated once per split. ``key_rows`` is passed to ``hot_keys``.
+
+    Identical rows hash alike, so copies of one row would share a salt. With
+    ``spread_copies`` the row's position in its input split joins the hash;
+    use it only when ``big`` is read straight from files, where that position
+    is fixed by the split and the row order, so a recomputed task assigns the
+    same salts.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     hot = F.broadcast(hot_keys(big, key, rows_per_split, key_rows))
     cols = list(salt_columns or big.columns)
     splits = F.coalesce(F.col(_SPLITS), F.lit(1))
+    hashed = [F.col(c) for c in cols]
+    if spread_copies:
+        big = big.withColumn("__row", F.monotonically_increasing_id())
+        hashed.append(F.col("__row"))
     salted_big = big.join(hot, key, "left").withColumn(
-        _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in cols]), splits.cast("long")).cast("int")
-    ).drop(_SPLITS)
+        _SALT, F.pmod(F.xxhash64(*hashed), splits.cast("long")).cast("int")
+    ).drop(_SPLITS, "__row")
     salted_small = small.join(hot, key, "left").withColumn(
         _SALT, F.explode(F.sequence(F.lit(0), splits - 1))
     ).drop(_SPLITS)

@@ -138,18 +138,21 @@ def enriched_records(
     with_key: bool = False,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
     per_supplier: DataFrame | None = None,
+    spread_copies: bool = True,
 ) -> DataFrame:
     """Every record paired with each score row of its supplier id.
 
     With ``with_key`` the record id and the supplier id lead the columns, so
     BI tools can relate the detail to the score table; ``records`` must then
     carry the ``id`` column. ``per_supplier`` partials, when given, supply the
-    record counts per supplier id for hot-key detection.
+    record counts per supplier id for hot-key detection. ``spread_copies``
+    (for records read straight from files) lets identical copies inside a hot
+    supplier land on different splits.
     """
     score_cols = scores.select(*KEY, "composite_score", "risk_tier")
     record_cols = (["id"] if with_key else []) + ["supplier_id"] + RECORD_VIEW_COLUMNS
     joined = skew_safe_join(records.select(*record_cols), score_cols, "supplier_id", rows_per_split=rows_per_split,
-                            key_rows=supplier_rows(per_supplier))
+                            key_rows=supplier_rows(per_supplier), spread_copies=spread_copies)
     lead = ["id", "supplier_id"] if with_key else []
     return joined.select(*lead, "supplier_name", "country", "region", *RECORD_VIEW_COLUMNS, "composite_score", "risk_tier")
 

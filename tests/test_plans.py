@@ -81,3 +81,16 @@ def test_position_over_a_shuffled_input(spark):
     assert sorted(r.position for r in rows) == list(range(4999))
     by_position = [(r.score, r.k) for r in sorted(rows, key=lambda r: r.position)]
     assert by_position == sorted(by_position, key=lambda x: (-x[0], x[1]))
+
+
+def test_copies_of_one_row_spread_over_salts(spark, scratch_dir):
+    path = f"{scratch_dir}/copies"
+    spark.range(0, 3000).select(F.lit("hot").alias("k"), F.lit(1).alias("v")).write.parquet(path)
+    big = spark.read.parquet(path)
+    small = spark.createDataFrame([("hot", "a")], "k string, attr string")
+    joined = skew_safe_join(big, small, "k", rows_per_split=500, spread_copies=True)
+    assert joined.count() == 3000
+    from supplyrisk.operators.joins import _SALT
+    salted = big.withColumn("__row", F.monotonically_increasing_id()).select(
+        F.pmod(F.xxhash64("k", "v", "__row"), F.lit(6)).alias(_SALT))
+    assert salted.distinct().count() == 6
