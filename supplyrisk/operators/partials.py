@@ -164,13 +164,6 @@ def mean_of(measure: str, model: RiskModel = DEFAULT_MODEL) -> Column:
     return F.expr(mean_sql(measure, model))
 
 
-def total_decimal(measure: str, model: RiskModel = DEFAULT_MODEL) -> Column:
-    """Exact sum of a measure as a decimal (fractional) or long; null when all values are null."""
-    if measure in FRACTIONAL_MEASURES:
-        return fixed_sum(measure, model)
-    return F.col(sum_of(measure)).cast("long")
-
-
 def total_of(measure: str, model: RiskModel = DEFAULT_MODEL) -> Column:
     """Sum of a measure, null when all its values are null, as double or long."""
     return F.expr(total_sql(measure, model))

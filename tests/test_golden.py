@@ -162,6 +162,10 @@ def test_constraint_violations(spark, tables):
     assert set(rows.values()) == {0}
     quarantined = Q.quarantine_records(suppliers, stored_records_df(spark, GOLDEN_RECORDS)).collect()
     assert [(r.supplier_id, r.reasons) for r in quarantined] == [("S9", ["unknown_supplier"])]
+    stored = stored_records_df(spark, GOLDEN_RECORDS)
+    accepted = Q.accepted_records(suppliers, stored)
+    assert accepted.count() + len(quarantined) == stored.count()
+    assert accepted.columns == stored.columns
     assert [r.supplier_id for r in Q.suppliers_without_records(suppliers, records).collect()] == ["S6"]
     orphans = Q.orphan_records(suppliers, records).collect()
     assert [(r.supplier_id, r.record_count, r.total_spend) for r in orphans] == [("S9", 1, 250000.0)]
