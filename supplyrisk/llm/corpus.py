@@ -8,7 +8,9 @@ plain ASCII rules, so JVM expressions and Python tasks cut a text alike.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from supplyrisk.plans.workspace import ensure_checkpoint_dir, run_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 WORDS = re.compile(WORD)
+#: Bytes of text that a task turns into arrays at once.
+CHUNK = 4_000_000
 SPACES = str.maketrans("\t\n\x0b\x0c\r", "     ")
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -49,3 +52,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """A reliable checkpoint for small tables that several later steps use."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
+    """Ids and texts of about ``CHUNK`` bytes each."""
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            ids.append(doc_id)
+            texts.append(text.as_buffer().to_pybytes() if text.is_valid else b"")
+            size += len(texts[-1])
+            if size > CHUNK:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts

@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyrisk.llm.components import component_labels
-from supplyrisk.llm.corpus import stored
-from supplyrisk.llm.rolling import Hasher, mixed
+from supplyrisk.llm.corpus import stored, text_chunks
+from supplyrisk.llm.rolling import BASES, WordHasher, mixed
 
 SHINGLE = 5
 SIMILAR = 75  # per cent
@@ -36,39 +36,27 @@ REGISTERS = BANDS * ROWS
 MANTISSA = 10
 #: Register agreement below which a pair of similarity 0.75 is five standard deviations away.
 LEAST_AGREEMENT = 0.57
-#: Bytes of text that a task turns into arrays at once.
-CHUNK = 4_000_000
-#: Lower-cases A-Z and turns every white space into a space.
-FOLD = np.arange(256, dtype=np.uint8)
-FOLD[9:14] = 32
-FOLD[65:91] += 32
 
 
 class Shingler:
     """Distinct shingle hashes of many texts at once."""
 
     def __init__(self) -> None:
-        self.hasher = Hasher()
+        self.hasher = WordHasher()
 
     def sets(self, texts: list[bytes]) -> list[np.ndarray]:
-        data = FOLD[np.frombuffer(b" ".join(texts) + b" ", dtype=np.uint8)]
-        space = data == 32
-        data = data[~(space & np.concatenate([[True], space[:-1]]))]  # one space after each word
-        ends = np.flatnonzero(data == 32)
-        starts = np.concatenate([[0], ends + 1])[: len(ends)]
-        sums = self.hasher.sums(data)
-        counts = [len(t.split()) if t.isascii() else None for t in texts]
-        at, found = 0, []
-        for text, n in zip(texts, counts, strict=True):
-            if n is None or b"\x1c" <= text and any(c in text for c in b"\x1c\x1d\x1e\x1f"):
-                one = FOLD[np.frombuffer(text, dtype=np.uint8)] != 32
-                n = int((one & ~np.concatenate([[False], one[:-1]])).sum()) if len(one) else 0
-            if n:
-                width = min(SHINGLE, n)
-                first, last = starts[at : at + n - width + 1], ends[at + width - 1 : at + n]
-                found.append(np.unique(self.hasher.between(sums, first, last)))
-            else:
-                found.append(np.zeros(0, dtype=np.uint64))
+        words, counts = self.hasher.words(texts)
+        joined = np.zeros(len(words), dtype=np.uint64)
+        for k in range(SHINGLE):
+            joined[: len(words) - k] += words[k:] * np.uint64(BASES[k % 2] + 2 * k)
+        joined = mixed(joined)
+        found, at = [], 0
+        for n in counts.tolist():
+            if n >= SHINGLE:
+                found.append(np.unique(joined[at : at + n - SHINGLE + 1]))
+            else:  # a short text is one shingle of its own length
+                whole = np.frombuffer(hashlib.blake2b(words[at : at + n].tobytes(), digest_size=8).digest(), dtype=np.uint64)
+                found.append(whole if n else whole[:0])
             at += n
         return found
 
@@ -95,27 +83,12 @@ def similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -
     return ((a == b).mean(axis=1) - chance) / (1 - chance)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
-    """Ids and texts of about ``CHUNK`` bytes each."""
-    ids, texts, size = [], [], 0
-    for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            ids.append(doc_id)
-            texts.append(text.as_buffer().to_pybytes() if text.is_valid else b"")
-            size += len(texts[-1])
-            if size > CHUNK:
-                yield ids, texts
-                ids, texts, size = [], [], 0
-    if ids:
-        yield ids, texts
-
-
 def signatures(docs: DataFrame) -> DataFrame:
     """Per document: shingle count, a 128-bit fingerprint of the whole set, and its registers."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
-        for ids, texts in _chunks(batches):
+        for ids, texts in text_chunks(batches):
             sets = shingler.sets(texts)
             full = [s for s in sets if len(s)]
             rows = iter(registers(full) if full else ())
@@ -161,7 +134,7 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> Data
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
-        for ids, texts in _chunks(batches):
+        for ids, texts in text_chunks(batches):
             sets = [s.tobytes() for s in shingler.sets(texts)]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["id", "shingles"])
 

@@ -45,3 +45,30 @@ def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+#: Lower-cases A-Z and turns every white space into a space.
+FOLD = np.arange(256, dtype=np.uint8)
+FOLD[9:14] = 32
+FOLD[65:91] += 32
+#: A byte that no UTF-8 text contains.
+BREAK = 255
+
+
+class WordHasher:
+    """Hashes of all lower-cased words of many texts at once."""
+
+    def __init__(self) -> None:
+        self.hasher = Hasher()
+
+    def words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """One hash per word, text after text, and the number of words of each text."""
+        data = FOLD[np.frombuffer(bytes([BREAK]).join([*texts, b""]), dtype=np.uint8)]
+        inside = (data != 32) & (data != BREAK)
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        if len(inside) and inside[0]:
+            edges = np.concatenate([[0], edges])
+        first, last = edges[::2], edges[1::2]
+        breaks = np.flatnonzero(data == BREAK)
+        counts = np.diff(np.concatenate([[0], np.searchsorted(first, breaks)]))
+        return self.hasher.between(self.hasher.sums(data), first, last), counts
