@@ -48,6 +48,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(df: DataFrame, width: str, most: int = 32 << 20) -> DataFrame:
+    """``df`` marked for broadcast when its rows, ``width`` bytes each, add up to at most ``most`` bytes."""
+    size = df.agg(F.sum(F.expr(width))).first()[0] or 0
+    return F.broadcast(df) if size <= most else df
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """A reliable checkpoint for small tables that several later steps use."""
     ensure_checkpoint_dir(df.sparkSession)

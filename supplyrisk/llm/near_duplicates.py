@@ -6,9 +6,9 @@ sets are one class from the start. Bands of registers propose pairs, agreement
 over all registers, corrected for chance collisions, drops pairs that are far
 from similar, and the full sets decide the rest.
 
-Groups of a band are not expanded into pairs: each is first compared with its
-lowest member, which joins groups of copies at once. Only members that are then
-still in different components are compared with each other.
+Groups of a band are not expanded into pairs: members are first compared with
+the lowest of their group, which joins groups of copies at once. Only members
+that are then still in different components are compared with each other.
 
 Null texts and texts without words have no shingles and are linked with nothing;
 texts of one to four words have one shingle; equal rows are linked like any equal
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyrisk.llm.components import component_labels
-from supplyrisk.llm.corpus import stored, text_chunks
+from supplyrisk.llm.corpus import small_side, stored, text_chunks
 from supplyrisk.llm.rolling import BASES, WordHasher, mixed
 
 SHINGLE = 5
@@ -34,6 +34,8 @@ SIMILAR = 75  # per cent
 BANDS, ROWS = 36, 4
 REGISTERS = BANDS * ROWS
 MANTISSA = 10
+#: How often documents that share too little with all others are taken out before pairs are formed.
+PRUNINGS = 3
 #: Register agreement below which a pair of similarity 0.75 is five standard deviations away.
 LEAST_AGREEMENT = 0.57
 
@@ -120,6 +122,31 @@ def band_members(classes: DataFrame) -> DataFrame:
     return members.join(lowest.select("key", "lowest"), "key")
 
 
+def _shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and its distinct shingles as packed 64-bit hashes, for the documents in ``ids``."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler()
+        for ids, texts in text_chunks(batches):
+            sets = [pa.array(s.view(np.int64)) for s in shingler.sets(texts)]
+            offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.concat_arrays(sets))], ["id", "shingles"]
+            )
+
+    wanted = ids.select(F.col("id").alias("doc_id"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
+    return rows.mapInArrow(hashed, "id bigint, shingles array<bigint>")
+
+
+def common_shingles(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per document of ``ids``: shingles ``n`` and how many of them another one of these documents has too."""
+    rows = _shingles(docs, ids).select("id", F.explode("shingles").alias("shingle"))
+    uses = rows.groupBy("shingle").agg(F.count("*").alias("uses"), F.min("id").alias("id"))
+    own = uses.where("uses = 1").groupBy("id").agg(F.count("*").alias("own"))
+    return rows.groupBy("id").agg(F.count("*").alias("n")).join(own, "id", "left").selectExpr("id", "n", "n - coalesce(own, 0) AS common")
+
+
 def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Those ``u``, ``v`` of ``pairs`` whose full sets are similar, after a look at their registers."""
 
@@ -132,38 +159,33 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> Data
                 good &= 100 * np.minimum(n_a, n_b) >= SIMILAR * np.maximum(n_a, n_b)
                 yield batch.select([0, 1]).filter(pa.array(good))
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
-        for ids, texts in text_chunks(batches):
-            sets = [s.tobytes() for s in shingler.sets(texts)]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["id", "shingles"])
-
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
             for a, b in zip(batch.column(2), batch.column(3), strict=True):
-                a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (a, b))
-                both = np.concatenate([a, b])
+                both = np.concatenate([a.values.to_numpy(), b.values.to_numpy()])
                 both.sort()
                 shared = int((both[1:] == both[:-1]).sum())
                 good.append(100 * shared >= SIMILAR * (len(both) - shared))
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
-    side = lambda c: classes.select(F.col("id").alias(c), F.col("registers").alias(f"{c}_registers"), F.col("n_shingles").alias(f"{c}_n"))
+    known = small_side(classes, f"{2 * REGISTERS + 32}")
+    side = lambda c: known.select(F.col("id").alias(c), F.col("registers").alias(f"{c}_registers"), F.col("n_shingles").alias(f"{c}_n"))
     looked_up = pairs.join(side("u"), "u").join(side("v"), "v")
     candidates = stored(
         looked_up.select("u", "v", "u_registers", "v_registers", "u_n", "v_n").mapInArrow(near, "u bigint, v bigint"), "near_pairs"
     )
-    needed = candidates.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
-    sets = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(needed, "doc_id", "left_semi").mapInArrow(
-        hashed, "id bigint, shingles binary"
-    )
-    sets = stored(sets, "near_sets")
+    sets = stored(_shingles(docs, candidates.select(F.col("u").alias("id")).union(candidates.select("v")).distinct()), "near_sets")
+    sets = small_side(sets, "8 * size(shingles) + 32")
     first = candidates.join(sets.select(F.col("id").alias("u"), F.col("shingles").alias("u_set")), "u")
     second = first.join(sets.select(F.col("id").alias("v"), F.col("shingles").alias("v_set")), "v")
     return second.select("u", "v", "u_set", "v_set").mapInArrow(confirmed, "u bigint, v bigint")
 
 
+def _with_components(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    return rows.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
     """One row per document: ``n_shingles``, ``component_id`` (lowest id reachable over links) and ``kept``."""
     signed = stored(signatures(docs), "signatures")
@@ -171,19 +193,34 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     placed = stored(signed.join(ids, "fingerprint", "left").select("doc_id", "n_shingles", "id", F.expr("IF(doc_id = id, registers, NULL)").alias("registers")), "classes")
     classes = placed.where("registers IS NOT NULL").select("id", "n_shingles", "registers").dropDuplicates(["id"])
     members = stored(band_members(classes), "bands")
-    with_lowest = members.where("id <> lowest").select(F.col("lowest").alias("u"), F.col("id").alias("v")).distinct()
-    links = stored(similar_pairs(with_lowest, classes, docs), "links")
+    # Each member meets one lowest member first: enough to join a large group of copies.
+    lowest = members.where("id <> lowest")
+    links = stored(similar_pairs(lowest.groupBy(F.col("id").alias("v")).agg(F.min("lowest").alias("u")).select("u", "v"), classes, docs), "links")
+    labels = component_labels(links)
+
+    # Then it meets the lowest members of its other groups that are still in another component.
+    named = _with_components(lowest, labels)
+    apart = named.join(_with_components(lowest.select(F.col("lowest").alias("id")).distinct(), labels).select(F.col("id").alias("lowest"), F.col("component").alias("c")), "lowest")
+    pairs = apart.where("component <> c").select(F.col("lowest").alias("u"), F.col("id").alias("v")).distinct()
+    links = stored(links.unionByName(similar_pairs(pairs, classes, docs)), "links")
     labels = component_labels(links)
 
-    # Members that their group's lowest one did not join may still be linked to one another.
-    named = members.join(labels, "id", "left").select("key", "id", "lowest", F.coalesce("component", "id").alias("component"))
-    open_keys = named.where("id <> lowest").groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-    rest = stored(named.where("id <> lowest").join(open_keys.select("key"), "key", "left_semi"), "open_bands")
-    left = rest.select("key", F.col("id").alias("u"), F.col("component").alias("c"))
-    right = rest.select("key", F.col("id").alias("v"), F.col("component").alias("d"))
-    across = left.join(right, "key").where("u < v AND c <> d").select("u", "v").distinct()
-    more = similar_pairs(across, classes, docs)
-    labels = component_labels(links.unionByName(more))
+    # Whoever is outside the main component of a group now meets all members of other components there.
+    named = _with_components(lowest, labels)
+    sizes = named.groupBy("key", "component").agg(F.count("*").alias("n"))
+    open_keys = sizes.groupBy("key").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("components")).where("components > 1")
+    rest = stored(named.join(open_keys.select("key", "main"), "key"), "open_bands")
+    ids = rest.select("id").distinct()
+    for _ in range(PRUNINGS):  # whoever drops out takes along what only it shared with others
+        common = stored(common_shingles(ids, docs).where(f"100 * common >= {SIMILAR} * n"), "common_shingles")
+        ids = common.select("id")
+    rest = rest.join(common, "id")
+    outside = rest.where("component <> main").select("key", F.col("id").alias("a"), F.col("component").alias("c"), F.col("n").alias("n_a"), F.col("common").alias("common_a"))
+    others = rest.select("key", F.col("id").alias("b"), F.col("component").alias("d"), F.col("n").alias("n_b"), F.col("common").alias("common_b"))
+    shared = "least(common_a, common_b)"  # no pair shares more
+    across = outside.join(others, "key").where(f"c <> d AND 100 * {shared} >= {SIMILAR} * (n_a + n_b - {shared})")
+    pairs = across.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).distinct()
+    labels = component_labels(links.unionByName(similar_pairs(pairs, classes, docs)))
     return (
         placed.join(labels, "id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
