@@ -3,9 +3,8 @@
 Floating-point sums depend on the order in which partitions are combined, and
 a mean that drifts by one unit in the last place can turn a constant factor
 into a spread one. Fractional measures are therefore summed in fixed point:
-each value becomes a whole number of units (10^-scale) held in a long, split
-into a high and a low part so that neither sum can overflow for any realistic
-group size; the parts are recombined once per group as a decimal. Means are
+each value becomes a whole number of units (10^-scale) split into a high and a
+low long, so that neither sum can overflow for any realistic group size; the parts are recombined once per group as a decimal. Means are
 one decimal division with 18 decimals, cast to double, so equal inputs always
 give exactly equal means. Scores carry two decimals, so their sums and means
 are taken in integer hundredths.
@@ -16,13 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Bits kept in the low part of a fixed-point value. Valid values stay below
-# UNIT_LIMIT units, so the high part is below 2^26 and the low part below
-# 2^24, and each long sum holds over 10^11 rows even if every value sits at
-# the limit.
+# Bits kept in the low part of a fixed-point value. The high part is a long too,
+# so a value may have up to 2^87 units; partial sums are merged as decimals.
 LOW_BITS = 24
-# Values whose magnitude reaches this many units are treated as invalid (null).
-UNIT_LIMIT = 10**15
 
 
 def score_hundredths(score: Column) -> Column:
@@ -51,4 +46,4 @@ def rounded_mean_of_hundredths(total: Column, count: Column) -> Column:
 def floor_div(numerator: Column, denominator: Column) -> Column:
     """Exact floor division of longs by a positive long."""
     remainder = F.pmod(numerator, denominator)
-    return ((numerator - remainder) / denominator).cast("long")
+    return F.call_function("div", numerator - remainder, denominator)

@@ -24,7 +24,7 @@ from supplyrisk.operators.joins import DEFAULT_ROWS_PER_SPLIT, skew_safe_join
 
 KEY = ["supplier_id", "supplier_name", "country", "region"]
 SPEND = "annual_spend_usd"
-MONEY = DecimalType(24, 6)
+MONEY = DecimalType(26, 6)
 SCORE = DecimalType(5, 2)
 
 

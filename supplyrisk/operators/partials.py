@@ -80,18 +80,23 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
-def units_sql(value: str, model: RiskModel = DEFAULT_MODEL) -> str:
-    """SQL for a double as whole 10^-scale units (long); NaN, infinities and huge values give null."""
-    scaled = f"rint({value} * {float(10**model.decimal_scale)!r}D)"
-    return f"CASE WHEN NOT isnan({value}) AND abs({scaled}) < {float(N.UNIT_LIMIT)!r}D THEN CAST({scaled} AS BIGINT) END"
+def finite_sql(value: str) -> str:
+    """SQL for a double that is null where it is NaN or infinite."""
+    return f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END"
 
 
 def fixed_sum_sql(value: str, name: str, model: RiskModel = DEFAULT_MODEL) -> list[str]:
-    """SQL aggregates summing a double expression in fixed point into ``hi_<name>`` and ``lo_<name>``."""
-    units = units_sql(value, model)
-    high = f"shiftright({units}, {N.LOW_BITS})"
-    low = f"({units}) - shiftleft(shiftright({units}, {N.LOW_BITS}), {N.LOW_BITS})"
-    return [f"sum({high}) AS {_q(high_of(name))}", f"sum({low}) AS {_q(low_of(name))}"]
+    """SQL aggregates summing a double expression in fixed point into ``hi_<name>`` and ``lo_<name>``.
+
+    Whole units are split as doubles, where dividing by a power of two is exact.
+    """
+    units = f"rint({finite_sql(value)} * {float(10**model.decimal_scale)!r}D)"
+    step = f"{float(1 << N.LOW_BITS)!r}D"
+    high = f"floor({units} / {step})"
+    return [
+        f"sum(CAST({high} AS BIGINT)) AS {_q(high_of(name))}",
+        f"sum(CAST({units} - {high} * {step} AS BIGINT)) AS {_q(low_of(name))}",
+    ]
 
 
 def fixed_sum_aggregates(column: str, name: str, model: RiskModel = DEFAULT_MODEL) -> list[Column]:
@@ -123,13 +128,15 @@ def partial_aggregates(model: RiskModel = DEFAULT_MODEL) -> list[Column]:
         aggs += [f"sum(CAST({_q(m)} AS BIGINT)) AS {sum_of(m)}", f"count({_q(m)}) AS {count_of(m)}"]
     for m in FRACTIONAL_MEASURES:
         aggs += fixed_sum_sql(_q(m), m, model)
-        aggs.append(f"count({units_sql(_q(m), model)}) AS {count_of(m)}")
+        aggs.append(f"count({finite_sql(_q(m))}) AS {count_of(m)}")
     return [F.expr(a) for a in aggs]
 
 
 def merge_aggregates(columns: Sequence[str] | None = None) -> list[Column]:
     """Aggregate expressions that merge partials into coarser partials."""
-    return [F.expr(f"sum({_q(c)}) AS {_q(c)}") for c in (columns or partial_columns())]
+    parts = {c for m in FRACTIONAL_MEASURES for c in sum_columns(m)}
+    wide = lambda c: f"CAST({_q(c)} AS DECIMAL(28,0))" if c in parts else _q(c)
+    return [F.expr(f"sum({wide(c)}) AS {_q(c)}") for c in (columns or partial_columns())]
 
 
 def record_partials(records: DataFrame, by: Sequence[str], model: RiskModel = DEFAULT_MODEL) -> DataFrame:

@@ -111,10 +111,9 @@ def score_suppliers(spark: SparkSession, source: str) -> DataFrame:
 
 
 def risk_scores_table(spark: SparkSession, source: str) -> DataFrame:
-    """Publish the score snapshot twice at one location; the second write replaces the first."""
+    """Publish the score snapshot and read it back."""
     path = f"{run_dir(spark, 'risk_scores_table')}/risk_scores"
     wide = runs.persist_wide(wide_of(spark, source))
-    runs.publish_scores(wide, path)
     return runs.publish_scores(wide, path)
 
 
@@ -284,10 +283,9 @@ def store_source_tables(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ingest_record_feed(spark: SparkSession, source: str) -> DataFrame:
-    """Store the records, then add the conformed feed twice; the second run adds nothing."""
+    """Store the records, then add the conformed feed."""
     tables = f"{run_dir(spark, 'ingest_record_feed')}/tables"
     runs.store_source_tables(suppliers_of(spark, source), records_of(spark, source), tables).collect()
-    runs.ingest_record_feed(feed_of(spark, source), tables)
     return runs.ingest_record_feed(feed_of(spark, source), tables)
 
 

@@ -49,10 +49,15 @@ ANALYST_QUERIES = (
 )
 
 
-def row_counts(spark: SparkSession, paths: dict[str, str], name_column: str, fmt: str = "parquet") -> DataFrame:
-    """One row per dataset: its name and the rows read back from its committed write."""
+def row_counts(
+    spark: SparkSession, paths: dict[str, str], name_column: str, fmt: str = "parquet", schemas_of: dict | None = None
+) -> DataFrame:
+    """One row per dataset: its name and the rows read back from its committed write.
+
+    ``schemas_of`` names schemas for datasets that may hold no file to take one from.
+    """
     parts = [
-        sinks.read_dataset(spark, path, fmt).agg(F.count(F.lit(1)).alias("row_count")).select(
+        sinks.read_dataset(spark, path, fmt, schema=(schemas_of or {}).get(name)).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias(name_column), "row_count"
         )
         for name, path in paths.items()
@@ -86,18 +91,24 @@ def store_source_tables(suppliers: DataFrame, records: DataFrame, tables_dir: st
     spark = suppliers.sparkSession
     sinks.write_dataset(suppliers.select(*schemas.SUPPLIER_KEY), stored_suppliers_path(tables_dir))
     loaded = records.select(*schemas.RECORD_COLUMNS).withColumn(LOAD_COLUMN, F.lit(INITIAL_LOAD))
-    loaded.write.mode("overwrite").partitionBy(LOAD_COLUMN).parquet(stored_records_path(tables_dir))
+    (
+        loaded.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")  # also where the session's default keeps other loads
+        .partitionBy(LOAD_COLUMN)
+        .parquet(stored_records_path(tables_dir))
+    )
     return row_counts(
         spark,
         {"supplier_master": stored_suppliers_path(tables_dir), "supply_chain_records": stored_records_path(tables_dir)},
         "table_name",
+        schemas_of={"supply_chain_records": schemas.RECORDS},
     )
 
 
 def read_stored_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored supplier and record tables, in their declared schemas."""
     suppliers = sinks.read_dataset(spark, stored_suppliers_path(tables_dir), schema=schemas.SUPPLIERS)
-    records = sinks.read_dataset(spark, stored_records_path(tables_dir)).select(*schemas.RECORD_COLUMNS)
+    records = sinks.read_dataset(spark, stored_records_path(tables_dir), schema=schemas.RECORDS)
     return suppliers, records
 
 

@@ -33,6 +33,8 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
             .option("emptyValue", '""')
             .option("escape", '"')
             .option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
         )
     writer.save(path)
 
@@ -59,6 +61,7 @@ def read_dataset(spark: SparkSession, path: str, fmt: str = "parquet", schema: S
             .option("emptyValue", "")
             .option("escape", '"')
             .option("encoding", "UTF-8")
+            .option("multiLine", True)  # text may hold line breaks
         )
         if schema is None:
             reader = reader.option("inferSchema", False)

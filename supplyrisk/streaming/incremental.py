@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -29,12 +30,20 @@ from supplyrisk.sources import sinks
 
 def record_stream(
     spark: SparkSession,
-    folder: str,
+    path: str,
     schema: StructType,
-    files: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files arriving in ``folder`` (those matching the glob ``files``) as a stream of rows."""
+    """The Parquet files of a table, one file or a folder that more arrive in, as a stream of rows.
+
+    A path that does not exist raises an error instead of giving an empty stream.
+    """
+    spark.read.schema(schema).parquet(path)
+    folder, files = path, None
+    try:
+        spark.read.schema(schema).parquet(f"{path}/*")
+    except AnalysisException:  # streams read folders only: a single file is picked from its folder by name
+        folder, _, files = path.rpartition("/")
     reader = spark.readStream.schema(schema)
     if files:
         reader = reader.option("pathGlobFilter", files)
@@ -59,7 +68,12 @@ def publish_each_trigger(
     """Start a query that replaces the snapshot with ``finalize(all partials)`` after every trigger."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_dataset(finalize(batch), snapshot_path)
+        # The report uses the batch several times; without this the stateful aggregation would run each time.
+        batch = batch.persist()
+        try:
+            sinks.write_dataset(finalize(batch), snapshot_path)
+        finally:
+            batch.unpersist()
 
     writer = aggregated.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")

@@ -17,7 +17,7 @@ from supplyrisk.operators import partials as P
 from supplyrisk.operators import quality as Q
 from supplyrisk.operators import scoring as S
 from supplyrisk.plans import jobs as batch_jobs
-from supplyrisk.plans.workspace import run_dir
+from supplyrisk.plans.workspace import ensure_checkpoint_dir, run_dir
 from supplyrisk.sources import sinks
 from supplyrisk.sources.tables import conform_records
 from supplyrisk.streaming.incremental import (
@@ -42,8 +42,7 @@ def _scores_from(partials: DataFrame, suppliers: DataFrame, model: RiskModel, as
 
 def conform_feed_stream(
     spark: SparkSession,
-    feed_folder: str,
-    feed_files: str | None,
+    feed_path: str,
     target: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
@@ -55,7 +54,7 @@ def conform_feed_stream(
     checkpoint records the input consumed, so a restart neither loses nor
     repeats rows. Readers of ``target`` see committed batches only.
     """
-    stream = record_stream(spark, feed_folder, schemas.FEED, feed_files, max_files_per_trigger)
+    stream = record_stream(spark, feed_path, schemas.FEED, max_files_per_trigger)
     writer = (
         conform_records(stream)
         .writeStream.format("parquet")
@@ -74,7 +73,7 @@ def read_appended(spark: SparkSession, target: str) -> DataFrame:
 
 def stream_conform_feed(spark: SparkSession, source: str) -> DataFrame:
     out = run_dir(spark, "stream_conform_feed")
-    query = conform_feed_stream(spark, source, FEED_FILE, f"{out}/records", f"{out}/_checkpoint")
+    query = conform_feed_stream(spark, f"{source}/{FEED_FILE}", f"{out}/records", f"{out}/_checkpoint")
     run_until_caught_up(query)
     return read_appended(spark, f"{out}/records")
 
@@ -84,8 +83,7 @@ def stream_conform_feed(spark: SparkSession, source: str) -> DataFrame:
 
 def maintain_report(
     spark: SparkSession,
-    records_folder: str,
-    records_files: str | None,
+    records_path: str,
     suppliers: DataFrame,
     grain: list[str],
     finalize,
@@ -94,7 +92,7 @@ def maintain_report(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream stored records into partials of ``grain`` and keep ``finalize``'s result published."""
-    stream = record_stream(spark, records_folder, schemas.RECORDS, records_files, max_files_per_trigger)
+    stream = record_stream(spark, records_path, schemas.RECORDS, max_files_per_trigger)
     snapshot = f"{out_dir}/snapshot"
     query = publish_each_trigger(
         streaming_partials(stream, grain, model), lambda partials: finalize(partials, suppliers), snapshot,
@@ -107,7 +105,7 @@ def maintain_report(
 def _maintain(spark: SparkSession, source: str, name: str, grain: list[str], finalize) -> DataFrame:
     suppliers = batch_jobs.suppliers_of(spark, source)
     return maintain_report(
-        spark, source, RECORD_FILE, suppliers, grain, finalize, run_dir(spark, name)
+        spark, f"{source}/{RECORD_FILE}", suppliers, grain, finalize, run_dir(spark, name)
     )
 
 
@@ -149,7 +147,7 @@ def stream_compliance_gaps(spark: SparkSession, source: str) -> DataFrame:
 def stream_constraint_violations(spark: SparkSession, source: str) -> DataFrame:
     suppliers = batch_jobs.suppliers_of(spark, source)
     out = run_dir(spark, "stream_constraint_violations")
-    stream = record_stream(spark, source, schemas.RECORDS, RECORD_FILE)
+    stream = record_stream(spark, f"{source}/{RECORD_FILE}", schemas.RECORDS)
     per_id = Q.record_id_counts(stream)
 
     def finalize(batch: DataFrame) -> DataFrame:
@@ -163,9 +161,10 @@ def stream_constraint_violations(spark: SparkSession, source: str) -> DataFrame:
 def stream_feed_rescore(spark: SparkSession, source: str) -> DataFrame:
     """Scores over the fixed stored records plus the raw feed as it streams in."""
     suppliers = batch_jobs.suppliers_of(spark, source)
-    stored = P.record_partials(batch_jobs.records_of(spark, source), ["supplier_id"])
+    ensure_checkpoint_dir(spark)  # aggregated once, not at every trigger
+    stored = P.record_partials(batch_jobs.records_of(spark, source), ["supplier_id"]).checkpoint(eager=True)
     out = run_dir(spark, "stream_feed_rescore")
-    feed = conform_records(record_stream(spark, source, schemas.FEED, FEED_FILE))
+    feed = conform_records(record_stream(spark, f"{source}/{FEED_FILE}", schemas.FEED))
 
     def finalize(batch: DataFrame) -> DataFrame:
         return _scores_from(stored.unionByName(batch), suppliers, DEFAULT_MODEL, AS_OF)
@@ -179,12 +178,12 @@ def stream_feed_rescore(spark: SparkSession, source: str) -> DataFrame:
 
 
 BATCH_COLUMN = "batch_id"
+QUARANTINE = "id bigint, supplier_id string, material string, reasons array<string>, batch_id bigint"
 
 
 def route_records_stream(
     spark: SparkSession,
-    records_folder: str,
-    records_files: str | None,
+    records_path: str,
     suppliers: DataFrame,
     out_dir: str,
     max_files_per_trigger: int | None = None,
@@ -195,7 +194,7 @@ def route_records_stream(
     partition overwrite, so a batch replayed after a failure replaces its
     earlier partial output instead of adding to it.
     """
-    stream = record_stream(spark, records_folder, schemas.STORED_RECORDS, records_files, max_files_per_trigger)
+    stream = record_stream(spark, records_path, schemas.STORED_RECORDS, max_files_per_trigger)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         classified = Q.classify_records(suppliers, batch).withColumn(BATCH_COLUMN, F.lit(batch_id))
@@ -225,6 +224,7 @@ def route_records_stream(
 def stream_quarantine_records(spark: SparkSession, source: str) -> DataFrame:
     suppliers = batch_jobs.suppliers_of(spark, source)
     out = run_dir(spark, "stream_quarantine_records")
-    query = route_records_stream(spark, source, RECORD_FILE, suppliers, out)
+    query = route_records_stream(spark, f"{source}/{RECORD_FILE}", suppliers, out)
     run_until_caught_up(query)
-    return spark.read.parquet(f"{out}/quarantine").select("id", "supplier_id", "material", "reasons")
+    # With nothing to quarantine the folder has no file to take a schema from.
+    return spark.read.schema(QUARANTINE).parquet(f"{out}/quarantine").select("id", "supplier_id", "material", "reasons")

@@ -31,7 +31,7 @@ def test_maintained_scores_match_batch_scores(spark, scratch_dir):
     def finalize(partials, sup):
         return SJ._scores_from(partials, sup, S.DEFAULT_MODEL, "2025-01-01")
 
-    got = SJ.maintain_report(spark, f"{scratch_dir}/in/*", None, suppliers, ["supplier_id"], finalize,
+    got = SJ.maintain_report(spark, f"{scratch_dir}/in/*", suppliers, ["supplier_id"], finalize,
                              f"{scratch_dir}/out", max_files_per_trigger=1)
     expected = S.risk_scores(S.scored_suppliers(suppliers, records, as_of="2025-01-01"))
     assert same(got, expected)
@@ -47,7 +47,7 @@ def test_material_becomes_multi_sourced_when_a_second_supplier_arrives(spark, sc
     def finalize(pairs, sup):
         return A.sole_source_from_pairs(pairs, SJ._scores_from(pairs, sup, S.DEFAULT_MODEL, "2025-01-01"))
 
-    got = SJ.maintain_report(spark, f"{scratch_dir}/in/*", None, suppliers, A.PAIR_GRAIN, finalize,
+    got = SJ.maintain_report(spark, f"{scratch_dir}/in/*", suppliers, A.PAIR_GRAIN, finalize,
                              f"{scratch_dir}/out", max_files_per_trigger=1).collect()
     assert [(r.material, r.supplier_count, r.sourcing_risk_flag) for r in got] == [("M", 2, "🟢 MULTI-SOURCED")]
 
@@ -58,12 +58,12 @@ def test_feed_ingest_resumes_without_loss_or_repeats(spark, scratch_dir, data_di
     arrive(feed, f"{scratch_dir}/feed", 4)
     target, cp = f"{scratch_dir}/records", f"{scratch_dir}/cp"
     for _ in range(2):
-        q = SJ.conform_feed_stream(spark, f"{scratch_dir}/feed/*", None, target, cp, max_files_per_trigger=1,
+        q = SJ.conform_feed_stream(spark, f"{scratch_dir}/feed/*", target, cp, max_files_per_trigger=1,
                                    available_now=False)
         deadline = time.time() + 60
         while q.lastProgress is None and time.time() < deadline:
             time.sleep(0.05)
         q.stop()
-    q = SJ.conform_feed_stream(spark, f"{scratch_dir}/feed/*", None, target, cp, max_files_per_trigger=1)
+    q = SJ.conform_feed_stream(spark, f"{scratch_dir}/feed/*", target, cp, max_files_per_trigger=1)
     run_until_caught_up(q)
     assert same(SJ.read_appended(spark, target), conform_records(feed))
