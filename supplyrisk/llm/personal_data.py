@@ -33,7 +33,7 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "identifier": r"(?<![\w@.+-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,}+",
+    "identifier": r"(?<![\w@.+-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,64}+(?![A-Za-z0-9_-])",
 }
 DIGITS = "regexp_replace(m, '[^0-9]', '')"
 LUHN = (
