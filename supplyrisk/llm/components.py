@@ -25,7 +25,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("u").alias("v"), F.col("v").alias("u")))
-        large = _lowest(both).where("u > v").select(F.col("u").alias("v"), F.col("low").alias("u")).where("u <> v").distinct()
+        large = _lowest(both).where("u > v").select(F.col("u").alias("v"), F.col("low").alias("u")).where("u <> v")
         small = _lowest(large)
         edges = checkpointed(
             small.where("u <> low")

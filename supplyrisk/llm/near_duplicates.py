@@ -34,8 +34,6 @@ SIMILAR = 75  # per cent
 BANDS, ROWS = 36, 4
 REGISTERS = BANDS * ROWS
 MANTISSA = 10
-#: How often documents that share too little with all others are taken out before pairs are formed.
-PRUNINGS = 3
 #: Register agreement below which a pair of similarity 0.75 is five standard deviations away.
 LEAST_AGREEMENT = 0.57
 
@@ -193,16 +191,10 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     placed = stored(signed.join(ids, "fingerprint", "left").select("doc_id", "n_shingles", "id", F.expr("IF(doc_id = id, registers, NULL)").alias("registers")), "classes")
     classes = placed.where("registers IS NOT NULL").select("id", "n_shingles", "registers").dropDuplicates(["id"])
     members = stored(band_members(classes), "bands")
-    # Each member meets one lowest member first: enough to join a large group of copies.
+    # Members meet the lowest of their groups first, which joins groups of copies.
     lowest = members.where("id <> lowest")
-    links = stored(similar_pairs(lowest.groupBy(F.col("id").alias("v")).agg(F.min("lowest").alias("u")).select("u", "v"), classes, docs), "links")
-    labels = component_labels(links)
-
-    # Then it meets the lowest members of its other groups that are still in another component.
-    named = _with_components(lowest, labels)
-    apart = named.join(_with_components(lowest.select(F.col("lowest").alias("id")).distinct(), labels).select(F.col("id").alias("lowest"), F.col("component").alias("c")), "lowest")
-    pairs = apart.where("component <> c").select(F.col("lowest").alias("u"), F.col("id").alias("v")).distinct()
-    links = stored(links.unionByName(similar_pairs(pairs, classes, docs)), "links")
+    pairs = lowest.select(F.col("lowest").alias("u"), F.col("id").alias("v")).distinct()
+    links = stored(similar_pairs(pairs, classes, docs), "links")
     labels = component_labels(links)
 
     # Whoever is outside the main component of a group now meets all members of other components there.
@@ -210,10 +202,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     sizes = named.groupBy("key", "component").agg(F.count("*").alias("n"))
     open_keys = sizes.groupBy("key").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("components")).where("components > 1")
     rest = stored(named.join(open_keys.select("key", "main"), "key"), "open_bands")
-    ids = rest.select("id").distinct()
-    for _ in range(PRUNINGS):  # whoever drops out takes along what only it shared with others
-        common = stored(common_shingles(ids, docs).where(f"100 * common >= {SIMILAR} * n"), "common_shingles")
-        ids = common.select("id")
+    common = stored(common_shingles(rest.select("id").distinct(), docs).where(f"100 * common >= {SIMILAR} * n"), "common_shingles")
     rest = rest.join(common, "id")
     outside = rest.where("component <> main").select("key", F.col("id").alias("a"), F.col("component").alias("c"), F.col("n").alias("n_a"), F.col("common").alias("common_a"))
     others = rest.select("key", F.col("id").alias("b"), F.col("component").alias("d"), F.col("n").alias("n_b"), F.col("common").alias("common_b"))
