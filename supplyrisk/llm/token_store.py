@@ -78,15 +78,14 @@ def write_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = WordEncoder(tokenizer_file), TaskContext.get().partitionId()
-        width, schema = encoder.dtype.itemsize, None
+        width = encoder.dtype.itemsize
         doc_ids, texts, size, number = [], [], 0, 0
 
         def closed() -> pa.RecordBatch:
             ends = np.cumsum([0, *[len(t) // width for t in texts]])
             row = [part, number, doc_ids, elias_fano.encode(ends), b"".join(texts), width, int(ends[-1])]
-            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, schema, strict=True)], BLOCK_NAMES)
+            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, BLOCK_TYPES, strict=True)], BLOCK_NAMES)
 
-        schema = BLOCK_TYPES
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = encoder.encode(text.as_py() or "") + encoder.end
