@@ -18,7 +18,9 @@ empty store; columns other than ``doc_id`` and ``text`` are ignored.
 
 from __future__ import annotations
 
+import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from supplyrisk.llm import elias_fano
 from supplyrisk.llm.corpus import split_words, stored
@@ -49,15 +52,28 @@ class WordEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.end = np.array([END_ID], self.dtype).tobytes()
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.latin = {i: as_bytes(chr(i))[0][0] for i in range(128, 256) if chr(i).isalpha()}
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return array(self.dtype.char, ids).tobytes() if sys.byteorder == "little" else np.array(ids, self.dtype).tobytes()
+
+    def _part(self, part: str) -> bytes:
+        """Ids of lower-case letters or of marks alone, which many words share."""
+        ids = self.parts.get(part)
+        if ids is None:
+            ids = self.parts[part] = self._packed([t.id for t in self.tokenizer.model.tokenize(part)])
+        return ids
 
     def _new_word(self, word: str) -> bytes:
-        """Letters of A-Z go straight to the model, which is where the full pipeline sends them too."""
+        """Latin letters go straight to the model, in the form in which the full pipeline sends them there."""
         letters = word.rstrip(MARKS)
-        if letters.isascii() and letters.isalpha():
-            model, marks = self.tokenizer.model, word[len(letters) :]
-            parts = [letters.lower(), marks] if marks else [letters.lower()]
-            return np.array([t.id for part in parts for t in model.tokenize(part)], self.dtype).tobytes()
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
+        if letters.isalpha() and max(letters) < "\u0100":
+            marks, letters = word[len(letters) :], letters.lower()
+            first = self._part(letters if letters.isascii() else letters.translate(self.latin))
+            return first + self._part(marks) if marks else first
+        return self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
         words = split_words(text)
@@ -67,6 +83,7 @@ class WordEncoder:
         except KeyError:
             if len(known) > KNOWN_WORDS:
                 known.clear()
+                self.parts.clear()
             for word in words:
                 if word not in known:
                     known[word] = self._new_word(word)
