@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyrisk.llm.corpus import stored
@@ -127,11 +127,10 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     open_ = classes.where("varied").select("one.*", "follow", "n")
     by_text = open_.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "follow", "n")).alias("ranges"))
     rows = docs.select("doc_id", "text").join(by_text, "doc_id").select("doc_id", "text", "ranges")
-    passages = stored(
-        rows.mapInArrow(compared, "follow bigint, passage bigint, doc_id bigint, at int, single boolean"), "passages"
-    )
-    twice = passages.groupBy("follow", "passage").agg(F.count("*").alias("n")).where("n > 1").select("follow", "passage")
-    partly = passages.where("single").join(twice, ["follow", "passage"]).select("doc_id", F.col("at").alias("first"), F.col("at").alias("last"))
+    passages = rows.mapInArrow(compared, "follow bigint, passage bigint, doc_id bigint, at int, single boolean")
+    # A window deals the many passages out once, where a count and a join would do so twice.
+    uses = F.count("*").over(Window.partitionBy("follow", "passage"))
+    partly = passages.withColumn("uses", uses).where("single AND uses > 1").select("doc_id", F.col("at").alias("first"), F.col("at").alias("last"))
     return alike.unionByName(partly)
 
 
