@@ -32,6 +32,8 @@ DEFAULT_ROWS_PER_SPLIT = 1_000_000
 
 _SALT = "__salt"
 _SPLITS = "__splits"
+#: Rows without a key match nothing, so they may go to any of many salts.
+_NULL_SPLITS = 4096
 
 
 def hot_keys(big: DataFrame, key: str, rows_per_split: int, key_rows: DataFrame | None = None) -> DataFrame:
@@ -80,8 +82,9 @@ def skew_safe_join(
     if spread_copies:
         big = big.withColumn("__row", F.monotonically_increasing_id())
         hashed.append(F.col("__row"))
+    spread = F.when(F.col(key).isNull(), F.lit(_NULL_SPLITS)).otherwise(splits)
     salted_big = big.join(hot, key, "left").withColumn(
-        _SALT, F.pmod(F.xxhash64(*hashed), splits.cast("long")).cast("int")
+        _SALT, F.pmod(F.xxhash64(*hashed), spread.cast("long")).cast("int")
     ).drop(_SPLITS, "__row")
     salted_small = small.join(hot, key, "left").withColumn(
         _SALT, F.explode(F.sequence(F.lit(0), splits - 1))

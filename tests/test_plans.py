@@ -94,3 +94,20 @@ def test_copies_of_one_row_spread_over_salts(spark, scratch_dir):
     salted = big.withColumn("__row", F.monotonically_increasing_id()).select(
         F.pmod(F.xxhash64("k", "v", "__row"), F.lit(6)).alias(_SALT))
     assert salted.distinct().count() == 6
+
+
+def test_rows_without_a_key_spread_over_tasks(spark):
+    big = spark.range(0, 4000).select(F.lit(None).cast("string").alias("k"), F.col("id").alias("v"))
+    small = spark.createDataFrame([("a", 1)], "k string, attr int").hint("shuffle_hash")
+    kept = ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")
+    before = {name: spark.conf.get(name) for name in kept}
+    try:
+        spark.conf.set(kept[0], "false")
+        spark.conf.set(kept[1], "-1")
+        joined = skew_safe_join(big, small, "k", how="left", rows_per_split=500)
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 4000
+    assert max(sizes) < 2000
