@@ -1,20 +1,22 @@
-"""Language-model scores from an Elias-Fano n-gram trie.
+"""Language-model scores from all two- and three-word sequences of a corpus.
 
 Every document outside the held-out tenth is counted. Single words get additive
-smoothing over the whole corpus vocabulary, however large it grows. On top lies
-a trie of the most frequent two- and three-word sequences with discounted
-probabilities and back-off weights: each level is one increasing sequence of
-``context * VOCABULARY + word`` codes in Elias-Fano form with one-byte quantised
-log-probabilities, and a word is found by a successor search within its context.
-
-The trie has a stated largest size, so tasks can hold it. Word counts have not:
-tasks hold those of frequent words, and the counts of all others are joined to
-the documents that use them. No word is so frequent among those that its rows
-would crowd one task.
-
-Null texts count as empty and hold the end token only; repeated rows count each;
-without training documents every word has the count 0; an empty table gives an
-empty result; columns other than ``doc_id`` and ``text`` are ignored.
+smoothing over the whole corpus vocabulary. On top lie the two- and three-word
+sequences over that vocabulary with discounted probabilities and back-off
+weights. Sequences that occur once say nothing about other texts and are left to
+the shorter ones; no other sequence is left out, however many there are.
+
+A score in context is a sum with one term per word, pair and triple of a text:
+each term says by how much that sequence changes the score that the shorter ones
+give. Terms can therefore be looked up one by one. Tasks hold those of the most
+frequent sequences; all others are joined to the documents that use them, as are
+the counts of rare words. No key is so frequent among those that its rows would
+crowd one task.
+
+Words and sequences are known by 64-bit hashes. Null texts count as empty and
+hold the end token only; repeated rows count each; without training documents
+every word has the count 0; an empty table gives an empty result; columns other
+than ``doc_id`` and ``text`` are ignored.
 """
 
 from __future__ import annotations
@@ -27,18 +29,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyrisk.llm import elias_fano
-from supplyrisk.llm.corpus import checkpointed, stored, text_chunks
+from supplyrisk.llm.corpus import small_side, stored, text_chunks
 from supplyrisk.llm.rolling import WordHasher
 
 FOLDS = 10
 SMOOTHING = 0.1
 DISCOUNT = 0.5
-#: Words of the trie; the words whose counts every task holds; entries of a trie level.
-VOCABULARY, FREQUENT, ENTRIES = 4096, 1 << 19, 1 << 20
+#: Words whose counts, and sequences whose terms, every task holds; the others are joined.
+FREQUENT, HELD = 1 << 19, 1 << 21
+#: Bits of the largest filter that tells which sequences may have a term.
+FILTER_BITS = 28
+#: Bits by which the second part of a pair and of a triple is turned in its key.
+PAIR, TRIPLE = 17, 24
 #: The hash that stands for the end of a text.
 END = np.uint64(1)
-LEVELS = 254
 
 
 def is_held_out(doc_id: int) -> bool:
@@ -51,31 +55,32 @@ def _tokens(hasher: WordHasher, texts: list[bytes]) -> tuple[np.ndarray, np.ndar
     return np.insert(words, np.cumsum(counts), END), counts + 1
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _summed(keys: np.ndarray, counts: np.ndarray, *more: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys with the sum of their counts and one value of every other array."""
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, dtype=np.int64)
-    return keys[new], np.add.reduceat(counts, new) if len(new) else counts
+    return keys[new], np.add.reduceat(counts, new) if len(new) else counts, *(m[order[new]] for m in more)
 
 
-def _counted(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _counted(parts: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
     """Counts of the keys in ``parts``, summed over a few million at a time before they leave the task."""
     kept, size = [], 0
-    for part in parts:
-        kept.append(np.unique(part, return_counts=True))
+    for keys, *more in parts:
+        kept.append(_summed(keys, np.ones(len(keys), dtype=np.int64), *more))
         size += len(kept[-1][0])
         if size > 3_000_000:
             kept = [_summed(*map(np.concatenate, zip(*kept, strict=True)))]
             size = len(kept[0][0])
             if size > 1_500_000:
-                yield _rows(*kept[0])
+                yield _rows(kept[0], names)
                 kept, size = [], 0
     if kept:
-        yield _rows(*_summed(*map(np.concatenate, zip(*kept, strict=True))))
+        yield _rows(_summed(*map(np.concatenate, zip(*kept, strict=True))), names)
 
 
-def _rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))], ["key", "n"])
+def _rows(columns: tuple[np.ndarray, ...], names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names)
 
 
 def _training(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
@@ -85,112 +90,125 @@ def _training(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
             yield learned
 
 
-def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of the most frequent rows, at most ``most``, found through a histogram of counts."""
-    steps = counts.groupBy(F.expr("CAST(floor(log2(n) * 16) AS INT)").alias("step")).agg(F.count("*").alias("rows"))
-    total, least = 0, None
+STEP = "CAST(floor(log2(n) * 16) AS INT)"
+
+
+def most_frequent(table: DataFrame, most: int, value: str = "n") -> tuple[np.ndarray, np.ndarray, DataFrame]:
+    """Keys and values of the most frequent rows, at most ``most``, found through a histogram of ``n``; and all other rows."""
+    steps = table.groupBy(F.expr(STEP).alias("step")).agg(F.count("*").alias("rows"))
+    total, least = 0, 1 << 30
     for step, rows in sorted(((r.step, r.rows) for r in steps.collect()), reverse=True):
         total += rows
         if total > most:
             break
         least = step
-    if least is None:
-        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    table = counts.where(F.expr(f"CAST(floor(log2(n) * 16) AS INT) >= {least}")).select("key", "n").toArrow()
-    keys = table.column("key").to_numpy().view(np.uint64)
+    rows = table.where(f"{STEP} >= {least}").select("key", value).toArrow()
+    keys = rows.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], table.column("n").to_numpy()[order]
-
-
-class Level:
-    """One level of the trie: increasing codes with quantised log-probabilities and back-off weights."""
-
-    def __init__(self, codes: np.ndarray, values: np.ndarray, back_off: np.ndarray) -> None:
-        self.codes = elias_fano.encode(codes)
-        self.values, self.value_bins = self._quantised(values)
-        self.back_off, self.back_off_bins = self._quantised(back_off)
-        self.decoded = None
-
-    @staticmethod
-    def _quantised(values: np.ndarray) -> tuple[bytes, np.ndarray]:
-        bins = np.unique(np.quantile(values, np.linspace(0, 1, LEVELS))) if len(values) else np.zeros(1)
-        middle = (bins[1:] + bins[:-1]) / 2
-        return np.searchsorted(middle, values).astype(np.uint8).tobytes(), bins
-
-    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of ``codes`` (the next larger ones where they are missing) and whether they are there."""
-        if self.decoded is None:
-            self.decoded = elias_fano.Sequence(self.codes).all()
-        if not len(self.decoded):
-            return np.zeros(len(codes), dtype=np.int64), np.zeros(len(codes), dtype=bool)
-        at = np.minimum(np.searchsorted(self.decoded, codes), len(self.decoded) - 1)
-        return at, self.decoded[at] == codes
-
-    def value(self, at: np.ndarray) -> np.ndarray:
-        return self.value_bins[np.frombuffer(self.values, dtype=np.uint8)[at]]
-
-    def weight(self, at: np.ndarray) -> np.ndarray:
-        return self.back_off_bins[np.frombuffer(self.back_off, dtype=np.uint8)[at]]
-
-
-class Trie:
-    """Two- and three-word levels over a vocabulary of sorted word hashes."""
-
-    def __init__(self, words: np.ndarray, word_counts: np.ndarray, single: np.ndarray, pairs, triples) -> None:
-        """``single``: log10 probability of each word alone; ``pairs`` and ``triples``: codes and counts."""
-        self.words, self.single, size = words, single, max(len(words), 1)
-        self.size = size
-        codes, counts = pairs[0].astype(np.int64), pairs[1]
-        context, word = codes // size, codes % size
-        chance = (counts - DISCOUNT) / word_counts[context]
-        self.start_weight = self._weights(context, chance, 10 ** single[word], len(words))
-        triple_codes, triple_counts = triples[0].astype(np.int64), triples[1]
-        parent = np.searchsorted(codes, triple_codes // size)
-        known = parent < len(codes)
-        known[known] = codes[parent[known]] == triple_codes[known] // size
-        triple_codes, triple_counts, parent = triple_codes[known], triple_counts[known], parent[known]
-        last = triple_codes % size
-        triple_chance = (triple_counts - DISCOUNT) / counts[parent]
-        inner = codes[parent] % size * size + last
-        at = np.minimum(np.searchsorted(codes, inner), max(len(codes) - 1, 0))
-        lower = np.where(codes[at] == inner, chance[at], 10 ** (self.start_weight[inner // size] + single[last])) if len(at) else chance[:0]
-        weights = self._weights(parent, triple_chance, lower, len(codes))
-        self.pairs = Level(codes, np.log10(chance), weights)
-        self.triples = Level(parent * size + last, np.log10(triple_chance), np.zeros(len(parent)))
-
-    @staticmethod
-    def _weights(context: np.ndarray, chance: np.ndarray, lower: np.ndarray, n: int) -> np.ndarray:
-        """log10 of what a context leaves to unseen words, over what these have without it."""
-        left = 1 - np.bincount(context, chance, n)
-        return np.log10(np.maximum(left, 1e-6) / np.maximum(1 - np.bincount(context, lower, n), 1e-6))
-
-    def ids(self, tokens: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.full(len(tokens), -1)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, at, -1)
-
-    def gains(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Per text: log10 probability in context less that of the words alone."""
-        if not len(self.words):
-            return np.zeros(len(counts))
-        word = self.ids(tokens)
-        starts = np.cumsum(counts) - counts
-        before = np.concatenate([[-1], word[:-1]])
-        before[starts] = -1
-        earlier = np.concatenate([[-1], before[:-1]])
-        earlier[starts] = -1
-        gain = np.where(before >= 0, self.start_weight[before], 0.0)
-        at, hit = self.pairs.find(before * self.size + word)
-        hit &= (before >= 0) & (word >= 0)
-        gain[hit] = self.pairs.value(at[hit]) - self.single[word[hit]]
-        context, seen = self.pairs.find(earlier * self.size + before)
-        seen &= (earlier >= 0) & (before >= 0)
-        gain[seen] += self.pairs.weight(context[seen])
-        at, hit = self.triples.find(context * self.size + word)
-        hit &= seen & (word >= 0)
-        gain[hit] = self.triples.value(at[hit]) - self.single[word[hit]]
-        return np.add.reduceat(gain, starts)
+    return keys[order], rows.column(value).to_numpy()[order], table.where(f"{STEP} < {least}")
+
+
+def _joined(first: np.ndarray, second: np.ndarray, turn: int) -> np.ndarray:
+    return first ^ (second << np.uint64(turn) | second >> np.uint64(64 - turn))
+
+
+def _joined_sql(turn: int) -> str:
+    """``_joined`` of the columns ``first`` and ``second``."""
+    return f"first ^ (shiftleft(second, {turn}) | shiftrightunsigned(second, {64 - turn}))"
+
+
+def _sequences(tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the pairs that end at each token, and the positions where pairs and triples within a text end."""
+    inside = np.ones(len(tokens), dtype=bool)
+    inside[np.cumsum(counts) - counts] = False
+    pairs = np.zeros_like(tokens)
+    pairs[1:] = _joined(tokens[:-1], tokens[1:], PAIR)
+    return pairs, np.flatnonzero(inside), np.flatnonzero(inside[1:] & inside[:-1]) + 1
+
+
+class KeyFilter:
+    """Bits that are set for every key of a table, and for few others unless the table is very large."""
+
+    def __init__(self, table: DataFrame) -> None:
+        size = 1 << min(max((16 * table.count()).bit_length(), 10), FILTER_BITS)
+        self.last = np.uint64(size - 1)
+        rows = table.groupBy(F.expr(f"shiftrightunsigned(key & {size - 1}L, 6)").alias("at")).agg(
+            F.expr("bit_or(shiftleft(1L, CAST(key & 63 AS INT)))").alias("bits")
+        ).toArrow()
+        self.bits = np.zeros(size >> 6, dtype=np.uint64)
+        self.bits[rows.column("at").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
+
+    def may_have(self, keys: np.ndarray) -> np.ndarray:
+        return (self.bits[(keys & self.last) >> np.uint64(6)] >> (keys & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _repeated(texts: DataFrame, length: int, known=None) -> DataFrame:
+    """``first``, ``second`` and ``n`` of the pairs of words, or of overlapping pairs, that occur more than once.
+
+    ``known``: broadcast filter of repeated pairs; no triple with another pair can occur twice.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+
+        def found() -> Iterator[tuple[np.ndarray, ...]]:
+            for learned in _training(batches):
+                tokens, counts = _tokens(hasher, learned)
+                pairs, two, three = _sequences(tokens, counts)
+                if length == 2:
+                    yield pairs[two], tokens[two - 1], tokens[two]
+                else:
+                    good = known.value.may_have(pairs)
+                    three = three[good[three] & good[three - 1]]
+                    yield _joined(pairs[three - 1], pairs[three], TRIPLE), pairs[three - 1], pairs[three]
+
+        for batch in _counted(found(), ["key", "n", "first", "second"]):
+            yield batch.select(["first", "second", "n"])
+
+    rows = texts.mapInArrow(counted, "first bigint, second bigint, n bigint")
+    return rows.groupBy("first", "second").agg(F.sum("n").alias("n")).where("n > 1")
+
+
+#: log10 of what a context leaves to unseen words, over what these have without it.
+WEIGHT = "log10(greatest(1 - sum(chance), 1e-6D) / greatest(1 - sum(shorter), 1e-6D))"
+
+
+def sequence_terms(texts: DataFrame, counts: DataFrame, scale: float) -> DataFrame:
+    """``key``, ``n`` and ``term`` of every word that starts a repeated pair, every repeated pair and every repeated triple."""
+    words = small_side(counts.where("n > 1"), "16")  # no other word is in a repeated pair
+    pairs = stored(
+        _repeated(texts, 2)
+        .join(words.selectExpr("key AS first", "n AS n_first"), "first")
+        .join(words.selectExpr("key AS second", "n AS n_second"), "second")
+        .selectExpr(
+            "first", f"{_joined_sql(PAIR)} AS key", "n", "n_first", f"(n - {DISCOUNT}D) / n_first AS chance",
+            f"(n_second + {SMOOTHING}D) / {float(10**scale)!r}D AS shorter",
+        ),
+        "pairs",
+    )
+    after_word = stored(pairs.groupBy("first").agg(F.max("n_first").alias("n"), F.expr(WEIGHT).alias("weight")), "word_weights")
+    known = texts.sparkSession.sparkContext.broadcast(KeyFilter(pairs))
+    side = small_side(pairs.select("key", "n", "chance"), "24")
+    triples = stored(
+        _repeated(texts, 3, known)
+        .join(side.selectExpr("key AS first", "n AS n_first"), "first")
+        .join(side.selectExpr("key AS second", "chance AS shorter"), "second")
+        .selectExpr("first", f"{_joined_sql(TRIPLE)} AS key", "n", f"(n - {DISCOUNT}D) / n_first AS chance", "shorter"),
+        "triples",
+    )
+    after_pair = stored(triples.groupBy("first").agg(F.expr(WEIGHT).alias("weight")), "pair_weights")
+    change = "log10(chance) - log10(shorter) - weight"
+    of_pairs = pairs.join(small_side(after_word, "16").select("first", "weight"), "first").selectExpr("key", "n", f"{change} AS term")
+    own = small_side(after_pair, "16")
+    of_pairs = of_pairs.join(own.withColumnRenamed("first", "key"), "key", "left").selectExpr("key", "n", "term + coalesce(weight, 0D) AS term")
+    of_triples = triples.join(own, "first").selectExpr("key", "n", f"{change} AS term")
+    return stored(after_word.selectExpr("first AS key", "n", "weight AS term").unionByName(of_pairs).unionByName(of_triples), "terms")
+
+
+def _lists(values: np.ndarray, owners: np.ndarray, n: int) -> pa.ListArray:
+    """One list per owner 0 to ``n`` - 1 with its ``values``."""
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=n))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values[np.argsort(owners, kind="stable")].view(np.int64)))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -200,73 +218,57 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        yield from _counted(_tokens(hasher, learned)[0] for learned in _training(batches))
+        yield from _counted(((_tokens(hasher, learned)[0],) for learned in _training(batches)), ["key", "n"])
 
     counts = stored(texts.mapInArrow(words, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), "word_counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = np.log10(total + SMOOTHING * (distinct + 1))
-    frequent, frequent_n = most_frequent(counts, FREQUENT)
-    top = np.sort(np.argsort(-frequent_n, kind="stable")[:VOCABULARY])
-    words_top, n_top = frequent[top], frequent_n[top]
-
-    def sequences(length: int):
-        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hasher = WordHasher()
-
-            def codes() -> Iterator[np.ndarray]:
-                for learned in _training(batches):
-                    tokens, _ = _tokens(hasher, learned)
-                    at = np.minimum(np.searchsorted(words_top, tokens), len(words_top) - 1)
-                    word = np.where(words_top[at] == tokens, at, -1)
-                    ends = tokens == END
-                    good, code = np.ones(len(word) - length + 1, dtype=bool), 0
-                    for k in range(length):
-                        part = slice(k, len(word) - length + 1 + k)
-                        good &= word[part] >= 0
-                        if k < length - 1:
-                            good &= ~ends[part]  # sequences stay within a text
-                        code = code * len(words_top) + word[part]
-                    yield code[good].astype(np.uint64)
-
-            yield from _counted(codes())
-
-        return checkpointed(texts.mapInArrow(counted, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1"))
-
-    nothing = (np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64))
-    levels = [most_frequent(sequences(k), ENTRIES) if len(words_top) else nothing for k in (2, 3)]
-    trie = Trie(words_top, n_top, np.log10(n_top + SMOOTHING) - scale, *levels)
-    shared = spark.sparkContext.broadcast((trie, frequent, frequent_n))
+    frequent, frequent_n, _ = most_frequent(counts, FREQUENT)
+    terms = sequence_terms(texts, counts, scale)
+    held, held_terms, other_terms = most_frequent(terms, HELD, "term")
+    shared = spark.sparkContext.broadcast((frequent, frequent_n, held, held_terms, KeyFilter(terms)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per document with what the task knows, and its other words with their number of uses."""
+        """A row per document with what the task knows, and the keys of its other words and sequences."""
         hasher = WordHasher()
-        trie, frequent, frequent_n = shared.value
+        frequent, frequent_n, held, held_terms, known_terms = shared.value
         for ids, chunk in text_chunks(batches):
             tokens, per_text = _tokens(hasher, chunk)
-            starts = np.cumsum(per_text) - per_text
+            text, n = np.repeat(np.arange(len(chunk)), per_text), len(chunk)
             at = np.minimum(np.searchsorted(frequent, tokens), max(len(frequent) - 1, 0))
             known = frequent[at] == tokens if len(frequent) else np.zeros(len(tokens), dtype=bool)
-            single = np.zeros(len(tokens))
-            single[known] = np.log10(frequent_n[at[known]] + SMOOTHING)
-            rare = np.split(tokens[~known].view(np.int64), np.cumsum(np.add.reduceat(~known, starts, dtype=np.int64))[:-1])
+            single = np.bincount(text[known], np.log10(frequent_n[at[known]] + SMOOTHING), n)
+            pairs, two, three = _sequences(tokens, per_text)
+            gain, other_keys, other_texts = np.zeros(n), [], []
+            for keys, owners in (
+                (tokens, text), (pairs[two], text[two]), (_joined(pairs[three - 1], pairs[three], TRIPLE), text[three]),
+            ):
+                maybe = known_terms.may_have(keys)
+                keys, owners = keys[maybe], owners[maybe]
+                at = np.minimum(np.searchsorted(held, keys), max(len(held) - 1, 0))
+                hit = held[at] == keys if len(held) else np.zeros(len(keys), dtype=bool)
+                gain += np.bincount(owners[hit], held_terms[at[hit]], n)
+                other_keys.append(keys[~hit])
+                other_texts.append(owners[~hit])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(ids, pa.int64()),
                     pa.array(per_text.astype(np.int64)),
-                    pa.array(np.add.reduceat(known, starts, dtype=np.int64)),
-                    pa.array(np.add.reduceat(single, starts)),
-                    pa.array(trie.gains(tokens, per_text)),
-                    pa.array(rare, pa.list_(pa.int64())),
+                    pa.array(np.bincount(text[known], minlength=n)),
+                    pa.array(single),
+                    pa.array(gain),
+                    _lists(tokens[~known], text[~known], n),
+                    _lists(np.concatenate(other_keys), np.concatenate(other_texts), n),
                 ],
-                ["doc_id", "n_tokens", "n_frequent", "single", "gain", "rare"],
+                ["doc_id", "n_tokens", "n_frequent", "single", "gain", "rare", "sequences"],
             )
 
-    rows = stored(
-        texts.mapInArrow(scored, "doc_id bigint, n_tokens bigint, n_frequent bigint, single double, gain double, rare array<bigint>"), "scores"
-    )
-    looked_up = rows.select("doc_id", F.explode("rare").alias("key")).join(counts, "key")
-    found = looked_up.groupBy("doc_id").agg(F.count("*").alias("n"), F.sum(F.log10(F.col("n") + SMOOTHING) - float(np.log10(SMOOTHING))).alias("more"))
-    whole = rows.select("doc_id", "n_tokens", "n_frequent", "single", "gain").join(found, "doc_id", "left")
+    columns = "doc_id bigint, n_tokens bigint, n_frequent bigint, single double, gain double, rare array<bigint>, sequences array<bigint>"
+    rows = stored(texts.mapInArrow(scored, columns).withColumn("row", F.monotonically_increasing_id()), "scores")
+    looked_up = rows.select("row", F.explode("rare").alias("key")).join(counts, "key")
+    found = looked_up.groupBy("row").agg(F.count("*").alias("n"), F.sum(F.log10(F.col("n") + SMOOTHING) - float(np.log10(SMOOTHING))).alias("more"))
+    changes = rows.select("row", F.explode("sequences").alias("key")).join(other_terms, "key").groupBy("row").agg(F.sum("term").alias("change"))
+    whole = rows.drop("rare", "sequences").join(found, "row", "left").join(changes, "row", "left")
     unseen = f"(n_tokens - n_frequent) * {float(np.log10(SMOOTHING))!r}D"
     return whole.withColumn("base_score", F.expr(f"single + {unseen} + coalesce(more, 0D) - n_tokens * {float(scale)!r}D")).select(
         "doc_id",
@@ -275,5 +277,5 @@ def score_documents(docs: DataFrame) -> DataFrame:
         (F.col("n_frequent") + F.coalesce("n", F.lit(0))).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
         "base_score",
-        (F.col("base_score") + F.col("gain")).alias("score"),
+        F.expr("base_score + gain + coalesce(change, 0D)").alias("score"),
     )

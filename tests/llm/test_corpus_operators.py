@@ -4,6 +4,7 @@ All texts, addresses, numbers and tokens here are made up for the tests.
 """
 
 import collections
+import functools
 import hashlib
 import math
 import os
@@ -156,6 +157,40 @@ def test_context_predicts_held_out_text(spark):
     assert sum(r.score for r in held) > 0.2 * sum(r.base_score for r in held)
 
 
+@pytest.mark.parametrize("held", [0, 300, 1 << 21])
+def test_sequences_of_any_words_count_in_scores(spark, monkeypatch, held):
+    """9,000 different words in pairs and triples, wherever the terms of their sequences are kept."""
+    monkeypatch.setattr(ngram_model, "HELD", held)
+    rng = random.Random(1)
+    phrases = [[f"p{3 * i + k}" for k in range(3)] for i in range(3000)]
+    texts = [[w for _ in range(40) for w in rng.choice(phrases)] for _ in range(300)]
+    tokens = [[*t, None] for t in texts]
+    uses = collections.Counter(
+        tuple(t[k : k + n]) for i, t in enumerate(tokens) if not ngram_model.is_held_out(i) for n in (1, 2, 3) for k in range(len(t) - n + 1)
+    )
+    total, distinct = (f(c for s, c in uses.items() if len(s) == 1) for f in (sum, lambda x: len([*x])))
+    after = collections.defaultdict(list)
+    for s, c in uses.items():
+        if len(s) > 1 and c > 1:
+            after[s[:-1]].append(s[-1])
+
+    def chance(context, word):
+        if not context:
+            return (uses[(word,)] + 0.1) / (total + 0.1 * (distinct + 1))
+        if uses[(*context, word)] > 1:
+            return (uses[(*context, word)] - 0.5) / uses[context]
+        return weight(context) * chance(context[1:], word)
+
+    @functools.cache
+    def weight(context):
+        left = 1 - sum(chance(context, w) for w in after[context])
+        return max(left, 1e-6) / max(1 - sum(chance(context[1:], w) for w in after[context]), 1e-6)
+
+    got = by_id(ngram_model.score_documents(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")))
+    for i, t in enumerate(tokens):
+        assert got[i].score == pytest.approx(sum(math.log10(chance(tuple(t[max(0, k - 2) : k]), w)) for k, w in enumerate(t)))
+
+
 def test_near_duplicates_against_all_pairs(docs, texts):
     sets = []
     for text in texts:
