@@ -1,11 +1,12 @@
-"""Sharding by bytes: the cuts of an ordered sequence of atomic groups that keep the fullest shard smallest.
+"""Sharding by bytes: cuts of an ordered sequence of atomic groups into shards as even as they can be.
 
 Equal texts form an atomic group and stay in one shard. Groups are ordered by a
 hash of their text and gathered into a fixed number of cells of that order, so
 the sequence to cut has a bounded length however many documents there are. The
 smallest feasible shard capacity is found by binary search; whether a capacity
-is feasible is checked by filling shards greedily, and the cuts of the last
-feasible filling are used.
+is feasible is checked by filling shards greedily. Among all cuts within that
+capacity those with the least sum of squared shard sizes are used, so a group
+that is larger than a shard should be leaves the other shards even.
 
 Slots number the rows of a shard without gaps: each cell is split by document
 id into parts that are numbered on their own and shifted by the rows before
@@ -17,6 +18,7 @@ table gives an empty result; columns other than ``doc_id`` and ``text`` are igno
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,13 +45,42 @@ def smallest_capacity(sizes: str, shards: int) -> str:
     )
 
 
-def greedy_cuts(sizes: str, capacity: str) -> str:
-    """SQL for the positions at which greedy filling opens a new shard."""
-    return (
-        f"aggregate({sizes}, struct(0 AS i, 0L AS load, CAST(array() AS ARRAY<INT>) AS cuts), (g, x) -> "
-        f"IF(g.load + x <= {capacity}, struct(g.i + 1 AS i, g.load + x AS load, g.cuts AS cuts), "
-        "struct(g.i + 1 AS i, x AS load, concat(g.cuts, array(g.i)) AS cuts)), g -> g.cuts)"
-    )
+def even_cuts(sizes: list[int], capacity: int, shards: int) -> list[int]:
+    """The positions that open a new shard, with the least sum of squared shard sizes and no shard above ``capacity``.
+
+    The best last cut moves right with the position that a shard ends at, so each
+    position in the middle halves the search for those beside it.
+    """
+    ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+    def squares(loads: np.ndarray) -> np.ndarray:
+        return np.where(loads <= capacity, (loads / capacity) ** 2, np.inf)
+
+    costs, last_cuts = squares(ends), []
+    for _ in range(shards - 1):
+        now, cut = np.full(len(ends), np.inf), np.zeros(len(ends), dtype=np.int64)
+        open_ranges = [(0, len(sizes), 0, len(sizes))]
+        while open_ranges:
+            low, high, first, last = open_ranges.pop()
+            if low > high:
+                continue
+            middle = (low + high) // 2
+            until = min(middle, last) + 1
+            found = costs[first:until] + squares(ends[middle] - ends[first:until])
+            at = int(found.argmin())
+            now[middle] = found[at]
+            if found[at] == np.inf:  # then later positions are out of reach too
+                open_ranges.append((low, middle - 1, first, last))
+                continue
+            cut[middle] = first + at
+            open_ranges += [(low, middle - 1, first, first + at), (middle + 1, high, first + at, last)]
+        costs = now
+        last_cuts.append(cut)
+    cuts, at = set(), len(sizes)
+    for cut in reversed(last_cuts):
+        at = int(cut[at])
+        cuts.add(at)
+    return sorted(cuts - {0, len(sizes)})
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -70,11 +101,9 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     order = cells.agg(F.expr("sort_array(collect_list(struct(cell, size)))").alias("cells")).where("size(cells) > 0")
     # One row each; stored, because the optimizer would else move the search into the loop that uses its result.
     sized = checkpointed(order.select("cells", F.expr("transform(cells, c -> c.size)").alias("sizes")))
-    limited = checkpointed(sized.select("cells", "sizes", F.expr(smallest_capacity("sizes", shards)).alias("capacity")))
-    cut = limited.select("cells", F.expr(greedy_cuts("sizes", "capacity")).alias("cuts"))
-    placed = cut.select("cuts", F.posexplode("cells").alias("at", "c")).select(
-        F.col("c.cell").alias("cell"), F.expr("size(filter(cuts, x -> x <= at))").alias("shard")
-    )
+    row = sized.select("cells.cell", "sizes", F.expr(smallest_capacity("sizes", shards)).alias("capacity")).first()
+    opening = [row.cell[at] for at in even_cuts(row.sizes, row.capacity, shards)] if row else []
+    placed = cells.select("cell", F.expr(" + ".join(["0", *(f"IF(cell >= {c}, 1, 0)" for c in opening)])).alias("shard"))
     in_order = Window.partitionBy("shard").orderBy("cell", "part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.join(placed, "cell").select(
         "cell", "part", "shard", F.coalesce(F.sum("n").over(in_order), F.lit(0)).alias("before")

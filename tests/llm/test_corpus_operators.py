@@ -6,6 +6,7 @@ All texts, addresses, numbers and tokens here are made up for the tests.
 import collections
 import functools
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -249,6 +250,27 @@ def test_shards_are_even_and_keep_groups(docs, texts):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and all(len(g) == 1 for g in groups.values())
 
 
+def test_a_large_group_leaves_the_other_shards_even(spark):
+    rows = [(i, "same text " * 20) for i in range(500)] + [(500 + i, f"{i:05} " + "x" * 194) for i in range(1000)]
+    loads = collections.Counter()
+    for r in sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        loads[r.shard] += r.size
+    *others, largest = sorted(loads.values())
+    assert len(loads) == 16 and largest < 1.02 * 500 * 201 and others[-1] < 1.5 * others[0]
+
+
+def test_even_cuts_against_all_cuts():
+    rng = random.Random(4)
+    for shards in (1, 2, 3, 4):
+        for _ in range(30):
+            sizes = [rng.choice([1, 5, 9, 60]) for _ in range(9)]
+            loads = lambda cuts: [sum(sizes[a:b]) for a, b in itertools.pairwise([0, *cuts, 9])]
+            every = [loads(c) for c in itertools.combinations(range(1, 9), shards - 1)]
+            capacity = min(map(max, every))
+            got = loads(sharding.even_cuts(sizes, capacity, shards))
+            assert max(got) == capacity and sum(x * x for x in got) == min(sum(x * x for x in e) for e in every if max(e) == capacity)
+
+
 def test_smallest_capacity_against_all_cuts(spark):
     rng = random.Random(3)
     for shards in (1, 3, 5):
