@@ -33,7 +33,7 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "identifier": r"(?<![\w@.+-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,64}+(?![A-Za-z0-9_-])",
+    "identifier": r"(?<![\w@.+-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,}+",
 }
 DIGITS = "regexp_replace(m, '[^0-9]', '')"
 LUHN = (
@@ -46,7 +46,7 @@ VALID = {
     "ip": "forall(split(m, '[.]'), p -> length(ltrim('0', p)) < 3 OR (length(ltrim('0', p)) = 3 AND ltrim('0', p) <= '255'))",
     "card": f"length({DIGITS}) BETWEEN 14 AND 19 AND {LUHN}",
     "phone": f"length({DIGITS}) BETWEEN 10 AND 15",
-    "identifier": "true",
+    "identifier": "length(ltrim(substring(m, 1, 1), m)) > 0",  # one character over and over identifies nothing
 }
 
 #: Words that announce an identifier.
@@ -64,7 +64,7 @@ LABELERS = {
 }
 #: Features of the final classifier; each has a small fixed set of values.
 FEATURES = {
-    "length": "least(length(c.value) div 4, 12)",
+    "length": "least(length(c.value) div 4, 10 + CAST(log2(length(c.value) / 12) AS INT))",
     "digits": "8 * length(regexp_replace(c.value, '[^0-9]', '')) div length(c.value)",
     "capitals": "IF(c.value rlike '[A-Z]', 1, 0)",
     "hexadecimal": "IF(c.value rlike '^[0-9a-f]+$', 1, 0)",

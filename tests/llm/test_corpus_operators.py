@@ -102,6 +102,13 @@ def test_personal_data(spark):
     assert personal_data.redact(frame).where("doc_id = 3").first().text is None
 
 
+def test_long_identifiers_are_found(spark):
+    keys = [hashlib.sha512(str(i).encode()).hexdigest() for i in range(40)]  # made up for the test
+    texts = [f'token = "{k}" and chapter{i % 90 + 10}' for i, k in enumerate(keys)] + [f'secret: {"".join(keys[:8])}']
+    got = by_id(personal_data.report_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert all(got[i].spans == "identifier:9:137" for i in range(40)) and got[40].spans == "identifier:8:1032"
+
+
 @pytest.mark.parametrize("n, top", [(0, 1), (1, 1), (5, 3), (2000, 100), (1500, 2**40)])
 def test_elias_fano_round_trip(n, top):
     values = np.sort(np.random.default_rng(n).integers(0, top, n))
