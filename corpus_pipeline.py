@@ -7,22 +7,37 @@ before it kept. All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplyrisk.llm import mixing, near_duplicates, personal_data, piece_codec, robust_outliers
 from supplyrisk.llm.corpus import read_table, stored
 from supplyrisk.llm.jobs import PIECE_MODEL, tokenizer_file
 
 
+def _keyed(docs: DataFrame, name: str) -> DataFrame:
+    """A stored copy of ``docs`` with a ``row_key`` of its own for every row, as ids may be missing or repeated."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), f"pipeline/{name}")
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """``keyed`` with the row key in place of the document id."""
+    return keyed.withColumn("doc_id", F.col("row_key")).drop("row_key")
+
+
 def keep_ordinary_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    kept = robust_outliers.judge_texts(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    keyed = _keyed(docs, "rows_to_judge")
+    kept = robust_outliers.judge_texts(_by_key(keyed)).where("kept").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates."""
-    kept = near_duplicates.near_duplicate_components(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of every group of near-duplicates: that with the lowest document id, if any has one."""
+    keyed = _keyed(docs, "rows_to_group")
+    groups = near_duplicates.near_duplicate_components(_by_key(keyed)).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.expr("min(struct(doc_id IS NULL AS without, doc_id, row_key))")
+    kept = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from supplyrisk.llm import (
     elias_fano,
     mixing,
@@ -311,6 +312,18 @@ def test_nearest_vectors(spark):
     assert got[50] == [100, 101, 102, 103, 104] and hits >= 0.9 * n
 
 
+def test_rows_without_or_with_repeated_ids_stay_apart(spark):
+    texts = [" ".join(words(200, i)) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (3, texts[2]), (3, texts[2]), (4, texts[3]), (4, "too short"), (6, texts[4]), (None, texts[4])]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in rows], "doc_id long, text string, lang string, source string")
+    ordinary = corpus_pipeline.keep_ordinary_texts(spark, docs, "")
+    got = lambda frame: collections.Counter((r.doc_id, r.text) for r in frame.collect())
+    assert got(ordinary) == collections.Counter(r for r in rows if r[1] != "too short")
+    assert got(corpus_pipeline.keep_one_of_each_group(spark, ordinary, "")) == collections.Counter(
+        [(None, texts[0]), (None, texts[1]), (3, texts[2]), (4, texts[3]), (6, texts[4])]
+    )
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (
