@@ -89,10 +89,9 @@ BAR_STEP = 5
 class RiskModel:
     """Everything that parameterises scoring and labelling.
 
-    ``decimal_scale`` is the number of decimals kept when summing fractional
-    measures in fixed point; sums and means of values with at most that many
-    decimals are exact and independent of row order and partitioning. With
-    the default of 4, values up to 10^11 in magnitude are accepted.
+    ``decimal_scale`` is the number of decimals of a fixed-point unit when
+    fractional measures are summed; digits beyond it are summed apart. Sums and
+    means do not depend on row order or partitioning.
     """
 
     factors: tuple[Factor, ...] = DEFAULT_FACTORS

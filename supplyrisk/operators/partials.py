@@ -10,7 +10,8 @@ finalize them after every trigger.
 
 Whole-number measures are summed as longs. Fractional measures are summed in
 fixed point as two long parts (see ``functions.numeric``), which keeps the
-aggregation in whole-stage generated code instead of decimal objects.
+aggregation in whole-stage generated code instead of decimal objects; a third
+long sums what lies beyond the decimals kept there, so no stored digit is lost.
 
 Catalyst drops partial columns that a query never reads, together with the
 record columns behind them, so building the full set costs nothing extra.
@@ -37,6 +38,11 @@ INTEGER_MEASURES = (
 # Fractional measures, summed in fixed point.
 FRACTIONAL_MEASURES = ("annual_spend_usd", "on_time_delivery_pct", "quality_reject_pct")
 
+# Digits beyond the fixed-point decimals are summed in units of 10^-12. Doubles
+# of 2^38 and more have no such digits.
+REST_DECIMALS = 12
+REST_BELOW = float(1 << 38)
+
 ROWS = "n_rows"
 SOLE_ROWS = "n_sole"
 
@@ -53,6 +59,10 @@ def low_of(measure: str) -> str:
     return f"lo_{measure}"
 
 
+def rest_of(measure: str) -> str:
+    return f"rest_{measure}"
+
+
 def count_of(measure: str) -> str:
     return f"n_{measure}"
 
@@ -60,7 +70,7 @@ def count_of(measure: str) -> str:
 def sum_columns(measure: str) -> list[str]:
     """The partial columns holding a measure's sum."""
     if measure in FRACTIONAL_MEASURES:
-        return [high_of(measure), low_of(measure)]
+        return [high_of(measure), low_of(measure), rest_of(measure)]
     return [sum_of(measure)]
 
 
@@ -86,21 +96,26 @@ def finite_sql(value: str) -> str:
 
 
 def fixed_sum_sql(value: str, name: str, model: RiskModel = DEFAULT_MODEL) -> list[str]:
-    """SQL aggregates summing a double expression in fixed point into ``hi_<name>`` and ``lo_<name>``.
+    """SQL aggregates summing a double expression in fixed point into ``hi_``, ``lo_`` and ``rest_<name>``.
 
     Whole units are split as doubles, where dividing by a power of two is exact.
+    A value with no more decimals than a unit equals its units divided back, so
+    its rest is exactly 0.
     """
-    units = f"rint({finite_sql(value)} * {float(10**model.decimal_scale)!r}D)"
+    scale = f"{float(10**model.decimal_scale)!r}D"
+    units = f"rint({finite_sql(value)} * {scale})"
+    rest = f"rint(({value} - {units} / {scale}) * {float(10**REST_DECIMALS)!r}D)"
     step = f"{float(1 << N.LOW_BITS)!r}D"
     high = f"floor({units} / {step})"
     return [
         f"sum(CAST({high} AS BIGINT)) AS {_q(high_of(name))}",
         f"sum(CAST({units} - {high} * {step} AS BIGINT)) AS {_q(low_of(name))}",
+        f"sum(CASE WHEN abs({value}) < {REST_BELOW!r}D THEN CAST({rest} AS BIGINT) ELSE 0L END) AS {_q(rest_of(name))}",
     ]
 
 
 def fixed_sum_aggregates(column: str, name: str, model: RiskModel = DEFAULT_MODEL) -> list[Column]:
-    """Aggregates summing a double column in fixed point into ``hi_<name>`` and ``lo_<name>``."""
+    """Aggregates summing a double column in fixed point into ``hi_``, ``lo_`` and ``rest_<name>``."""
     return [F.expr(e) for e in fixed_sum_sql(_q(column), name, model)]
 
 
@@ -111,14 +126,15 @@ def units_total_sql(name: str) -> str:
     )
 
 
-def fixed_sum_sql_value(name: str, model: RiskModel = DEFAULT_MODEL) -> str:
-    """SQL for the exact decimal total from ``hi_<name>`` and ``lo_<name>``."""
+def units_value_sql(name: str, model: RiskModel = DEFAULT_MODEL) -> str:
+    """SQL for the decimal total of the whole units, without the digits beyond them."""
     return f"(CAST({units_total_sql(name)} AS DECIMAL(30,0)) / {10**model.decimal_scale})"
 
 
 def fixed_sum(name: str, model: RiskModel = DEFAULT_MODEL) -> Column:
-    """Exact decimal total from ``hi_<name>`` and ``lo_<name>``; null when all values were null."""
-    return F.expr(fixed_sum_sql_value(name, model))
+    """Decimal total of a fixed-point sum, to six decimals; null when all values were null."""
+    rest = f"CAST(CAST({_q(rest_of(name))} AS DECIMAL(28,0)) / {10**REST_DECIMALS} AS DECIMAL(20,6))"
+    return F.expr(f"({units_value_sql(name, model)} + {rest})")
 
 
 def partial_aggregates(model: RiskModel = DEFAULT_MODEL) -> list[Column]:
@@ -155,14 +171,19 @@ def mean_sql(measure: str, model: RiskModel = DEFAULT_MODEL) -> str:
     count = _q(count_of(measure))
     if measure in FRACTIONAL_MEASURES:
         denominator = f"CAST({count} * {10**model.decimal_scale} AS DECIMAL(20,0))"
-        return f"CAST(try_divide(CAST({units_total_sql(measure)} AS DECIMAL(20,0)), {denominator}) AS DOUBLE)"
+        rest = f"try_divide(CAST({_q(rest_of(measure))} AS DECIMAL(20,0)), CAST({count} AS DECIMAL(20,0)))"
+        return (
+            f"(CAST(try_divide(CAST({units_total_sql(measure)} AS DECIMAL(20,0)), {denominator}) AS DOUBLE)"
+            f" + CAST({rest} AS DOUBLE) / {float(10**REST_DECIMALS)!r}D)"
+        )
     return f"try_divide(CAST({_q(sum_of(measure))} AS DOUBLE), CAST({count} AS DOUBLE))"
 
 
 def total_sql(measure: str, model: RiskModel = DEFAULT_MODEL) -> str:
     """SQL for the sum of a measure as double (fractional) or long; null when all values are null."""
     if measure in FRACTIONAL_MEASURES:
-        return f"CAST({fixed_sum_sql_value(measure, model)} AS DOUBLE)"
+        rest = f"CAST({_q(rest_of(measure))} AS DOUBLE) / {float(10**REST_DECIMALS)!r}D"
+        return f"(CAST({units_value_sql(measure, model)} AS DOUBLE) + {rest})"
     return f"CAST({_q(sum_of(measure))} AS BIGINT)"
 
 

@@ -10,6 +10,7 @@ depend on all scored suppliers, so filters belong after scoring.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +40,14 @@ def supplier_dimension(suppliers: DataFrame) -> DataFrame:
     return suppliers.select(*KEY).distinct()
 
 
-def factors_from_partials(per_supplier: DataFrame, suppliers: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+def factors_from_partials(
+    per_supplier: DataFrame, suppliers: DataFrame, model: RiskModel = DEFAULT_MODEL, also: Sequence[str] = ()
+) -> DataFrame:
     """Supplier factors from partials already merged per supplier id.
 
     The result keeps the partial columns after the published columns, for
-    queries that report further per-supplier figures.
+    queries that report further per-supplier figures, and the columns named in
+    ``also``.
     """
     joined = per_supplier.join(supplier_dimension(suppliers), "supplier_id")
     factor_cols: list[Column] = []
@@ -57,6 +61,7 @@ def factors_from_partials(per_supplier: DataFrame, suppliers: DataFrame, model:
         F.col(P.ROWS).alias("total_materials"),
         P.total_of("annual_spend_usd").alias("total_spend"),
         *extras,
+        *also,
     )
 
 
@@ -78,15 +83,20 @@ def _scaled_sql(value: str, lo: str, hi: str, invert: bool) -> str:
     return f"CASE WHEN {hi} = {lo} THEN 50.0D ELSE {scaled} END"
 
 
-def minmax_normalize(df: DataFrame, columns: dict[str, str], invert: tuple[str, ...] = ()) -> DataFrame:
+def minmax_normalize(
+    df: DataFrame, columns: dict[str, str], invert: tuple[str, ...] = (), by: str | None = None
+) -> DataFrame:
     """Scale each source column to 0-100 over all rows, into the named output column.
 
+    With ``by``, a column with few distinct non-null values, rows are scaled
+    among those of equal value.
+
     ``columns`` maps source to output names. Bounds come from one aggregate
     over all rows, broadcast as a single row. A column whose maximum equals its
     minimum gives 50 on every row, null values included; otherwise a null
     value stays null. Columns named in ``invert`` become ``100 - n``.
     """
-    bounds = df.agg(
+    bounds = (df.groupBy(by) if by else df).agg(
         *[F.expr(f"min({_q(src)}) AS __min_{i}") for i, src in enumerate(columns)],
         *[F.expr(f"max({_q(src)}) AS __max_{i}") for i, src in enumerate(columns)],
     )
@@ -94,14 +104,15 @@ def minmax_normalize(df: DataFrame, columns: dict[str, str], invert: tuple[str,
         F.expr(f"{_scaled_sql(_q(src), f'__min_{i}', f'__max_{i}', src in invert)} AS {_q(name)}")
         for i, (src, name) in enumerate(columns.items())
     ]
-    return df.crossJoin(F.broadcast(bounds)).select(*[F.col(c) for c in df.columns], *scaled)
+    bounded = df.join(F.broadcast(bounds), by) if by else df.crossJoin(F.broadcast(bounds))
+    return bounded.select(*[F.col(c) for c in df.columns], *scaled)
 
 
-def normalize_factors(factors: DataFrame, model: RiskModel = DEFAULT_MODEL) -> DataFrame:
+def normalize_factors(factors: DataFrame, model: RiskModel = DEFAULT_MODEL, by: str | None = None) -> DataFrame:
     """All supplier factors scaled to 0-100, inverted where higher is safer."""
     mapping = {f.factor: f.norm for f in model.factors}
     invert = tuple(f.factor for f in model.factors if f.invert)
-    return minmax_normalize(factors, mapping, invert)
+    return minmax_normalize(factors, mapping, invert, by)
 
 
 def _points_sql(f) -> str:
@@ -124,17 +135,23 @@ def as_of_column(as_of: _dt.date | str | None) -> Column:
     return F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
 
 
-def scored_from_factors(factors: DataFrame, model: RiskModel = DEFAULT_MODEL, as_of=None) -> DataFrame:
-    """Factors through scaling, points, composite and tier, with the scoring date, in one projection."""
-    normalized = normalize_factors(factors, model)
+def scored_from_factors(
+    factors: DataFrame, model: RiskModel = DEFAULT_MODEL, as_of=None, by: str | None = None
+) -> DataFrame:
+    """Factors through scaling, points, composite and tier, with the scoring date, in one projection.
+
+    ``by`` names a column that holds each row's scoring date; suppliers are then
+    scored among those of the same date.
+    """
+    normalized = normalize_factors(factors, model, by)
     composite = _composite_sql(model)
-    keep = [F.col(c) for c in factors.columns]
+    keep = [F.col(c) for c in factors.columns if c != by]
     return normalized.select(
         *keep,
         *[F.expr(f"{_points_sql(f)} AS {_q(f.points)}") for f in model.factors],
         F.expr(f"{composite} AS composite_score"),
         F.expr(f"{labels.risk_tier_sql(f'({composite})', model)} AS risk_tier"),
-        as_of_column(as_of).alias("scored_on"),
+        (F.col(by) if by else as_of_column(as_of)).alias("scored_on"),
     )
 
 

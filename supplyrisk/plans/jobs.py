@@ -9,6 +9,8 @@ return what they read back. Scores use the reporting period's pinned date
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,18 @@ from supplyrisk.operators import analytics as A
 from supplyrisk.operators import quality as Q
 from supplyrisk.operators import reports as R
 from supplyrisk.operators import scoring as S
-from supplyrisk.plans import runs
+from supplyrisk.operators import changes as C
+from supplyrisk.operators import forecast, repair, sourcing
 from supplyrisk.operators import partials as P
-from supplyrisk.plans.workspace import ensure_checkpoint_dir, run_dir
+from supplyrisk.plans import follow_up, runs
+from supplyrisk.plans.workspace import ensure_checkpoint_dir, published_place, run_dir
 from supplyrisk.sources import sinks
 from supplyrisk.sources import tables as T
 
 AS_OF = "2025-01-01"
+#: The last days of the reporting year's months.
+MONTH_ENDS = [str(dt.date(2025 + month // 12, month % 12 + 1, 1) - dt.timedelta(days=1)) for month in range(1, 13)]
+FORECAST_CUTOFF = "2025-09-30"
 
 
 def suppliers_of(spark: SparkSession, source: str) -> DataFrame:
@@ -43,7 +50,14 @@ def feed_of(spark: SparkSession, source: str) -> DataFrame:
 
 
 def wide_of(spark: SparkSession, source: str) -> DataFrame:
-    return S.scored_suppliers(suppliers_of(spark, source), records_of(spark, source), as_of=AS_OF)
+    """The wide score frame from one scan of the records.
+
+    The factor bounds and the score rows both read the per-supplier partials,
+    so these are computed once and checkpointed.
+    """
+    ensure_checkpoint_dir(spark)
+    per_supplier = P.record_partials(records_of(spark, source), ["supplier_id"]).checkpoint(eager=True)
+    return S.scored_from_factors(S.factors_from_partials(per_supplier, suppliers_of(spark, source)), as_of=AS_OF)
 
 
 def scores_of(spark: SparkSession, source: str) -> DataFrame:
@@ -107,14 +121,12 @@ def risk_tier(spark: SparkSession, source: str) -> DataFrame:
 
 
 def score_suppliers(spark: SparkSession, source: str) -> DataFrame:
-    return S.score_suppliers(suppliers_of(spark, source), records_of(spark, source), as_of=AS_OF)
+    return wide_of(spark, source).select(*S.wide_columns())
 
 
 def risk_scores_table(spark: SparkSession, source: str) -> DataFrame:
-    """Publish the score snapshot and read it back."""
-    path = f"{run_dir(spark, 'risk_scores_table')}/risk_scores"
-    wide = runs.persist_wide(wide_of(spark, source))
-    return runs.publish_scores(wide, path)
+    """Publish the score snapshot at its fixed place and read it back."""
+    return runs.publish_scores(wide_of(spark, source), published_place(spark, source, "risk_scores"))
 
 
 def risk_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -167,8 +179,8 @@ def critical_watchlist(spark: SparkSession, source: str) -> DataFrame:
 
 
 def compliance_gaps(spark: SparkSession, source: str) -> DataFrame:
-    per, scores = grain_partials_and_scores(spark, source, A.COMPLIANCE_GRAIN)
-    return A.compliance_gaps_from_partials(per, scores)
+    """Scores from checkpointed supplier partials; the fine grain, nearly as large as the records, is never stored."""
+    return A.compliance_gaps(records_of(spark, source), scores_of(spark, source))
 
 
 def spend_risk_index(spark: SparkSession, source: str) -> DataFrame:
@@ -227,9 +239,69 @@ def approx_material_risk(spark: SparkSession, source: str) -> DataFrame:
     return R.material_risk(records_of(spark, source), scores, approximate=True, per_supplier=per_supplier)
 
 
+# ---------------------------------------------------------------- sourcing and outlook
+
+
+def backup_suppliers(spark: SparkSession, source: str) -> DataFrame:
+    per_supplier, scores = shared_scores(spark, source)
+    return sourcing.backup_suppliers(records_of(spark, source), scores, per_supplier=per_supplier)
+
+
+def material_exposure_by_country(spark: SparkSession, source: str) -> DataFrame:
+    per_supplier, scores = shared_scores(spark, source)
+    return sourcing.material_exposure_by_country(records_of(spark, source), scores, per_supplier=per_supplier)
+
+
+def lead_time_forecast(spark: SparkSession, source: str) -> DataFrame:
+    return forecast.lead_time_forecast(records_of(spark, source), FORECAST_CUTOFF)
+
+
+# ---------------------------------------------------------------- published snapshots
+
+
+def score_history(spark: SparkSession, source: str) -> DataFrame:
+    """The year's month-end snapshots, kept in one history table."""
+    path = published_place(spark, source, "score_history")
+    return follow_up.store_score_history(suppliers_of(spark, source), records_of(spark, source), MONTH_ENDS, path)
+
+
+def supplier_score_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Publish the scores before and after the feed, and compare the two snapshots as published."""
+    place = f"{run_dir(spark, 'supplier_score_drift')}/risk_scores"
+    earlier = runs.publish_scores(wide_of(spark, source), place)
+    later = runs.rescore_with_feed(
+        suppliers_of(spark, source), records_of(spark, source), feed_of(spark, source), place, as_of=AS_OF
+    )
+    return C.score_drift(earlier, later)
+
+
+def reports_on_published_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Publish scores, let the feed arrive, and refresh the analyst reports with the scores as published."""
+    out = run_dir(spark, "reports_on_published_scores")
+    runs.publish_scores(wide_of(spark, source), f"{out}/risk_scores")
+    grown = runs.with_feed(records_of(spark, source), feed_of(spark, source))
+    return follow_up.reports_on_published_scores(grown, f"{out}/risk_scores", f"{out}/reports")
+
+
+def feed_risk_alerts(spark: SparkSession, source: str) -> DataFrame:
+    """Store the tables and publish their scores, then take in the feed and list changed tiers."""
+    out = run_dir(spark, "feed_risk_alerts")
+    suppliers = suppliers_of(spark, source)
+    runs.store_source_tables(suppliers, records_of(spark, source), f"{out}/tables")
+    runs.publish_scores(wide_of(spark, source), f"{out}/risk_scores")
+    return follow_up.feed_risk_alerts(suppliers, feed_of(spark, source), f"{out}/tables", f"{out}/risk_scores", as_of=AS_OF)
+
+
 # ---------------------------------------------------------------- data quality
 
 
+def repaired_records(spark: SparkSession, source: str) -> DataFrame:
+    """Store the repaired record table and read it back."""
+    path = f"{run_dir(spark, 'repaired_records')}/records"
+    return sinks.write_and_read(spark, repair.repaired_records(suppliers_of(spark, source), stored_records_of(spark, source)), path)
+
+
+
 def constraint_violations(spark: SparkSession, source: str) -> DataFrame:
     return Q.constraint_violations(suppliers_of(spark, source), records_of(spark, source))
 

@@ -24,7 +24,7 @@ from supplyrisk.operators import quality as Q
 from supplyrisk.operators import reports as R
 from supplyrisk.operators import scoring as S
 from supplyrisk.plans.workspace import ensure_checkpoint_dir
-from supplyrisk.sources import sinks
+from supplyrisk.sources import published, sinks
 from supplyrisk.sources.tables import conform_records
 
 LOAD_COLUMN = "load_id"
@@ -109,7 +109,7 @@ def read_stored_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
     """The stored supplier and record tables, in their declared schemas."""
     suppliers = sinks.read_dataset(spark, stored_suppliers_path(tables_dir), schema=schemas.SUPPLIERS)
     records = sinks.read_dataset(spark, stored_records_path(tables_dir), schema=schemas.RECORDS)
-    return suppliers, records
+    return suppliers, records.select(*schemas.RECORD_COLUMNS)  # without the load that partitions the files
 
 
 def feed_fingerprint(conformed: DataFrame) -> str:
@@ -142,18 +142,31 @@ def ingest_record_feed(feed: DataFrame, tables_dir: str, load_id: str | None = N
 # ---------------------------------------------------------------- score snapshot
 
 
-def publish_scores(wide: DataFrame, path: str) -> DataFrame:
-    """Replace the score snapshot with this run's scores and return it read back."""
-    return sinks.write_and_read(wide.sparkSession, S.risk_scores(wide), path)
+def publish_scores(wide: DataFrame, place: str, label: str = "scores") -> DataFrame:
+    """Make this run's scores the current snapshot at ``place`` and return it read back.
+
+    The snapshot before it stays current until the new one is whole, and readable afterwards.
+    """
+    version = published.publish(S.risk_scores(wide), place, label)
+    return published.read_version(wide.sparkSession, place, version, schemas.RISK_SCORES)
+
+
+def current_scores(spark: SparkSession, place: str) -> DataFrame:
+    """The score snapshot that is current at ``place``."""
+    return published.read_version(spark, place, schema=schemas.RISK_SCORES)
 
 
 def rescore_with_feed(
-    suppliers: DataFrame, records: DataFrame, feed: DataFrame, snapshot_path: str,
+    suppliers: DataFrame, records: DataFrame, feed: DataFrame, place: str,
     model: RiskModel = DEFAULT_MODEL, as_of=None,
 ) -> DataFrame:
     """Score all suppliers over the stored records plus the conformed feed and publish the snapshot."""
-    combined = records.select(*schemas.RECORD_COLUMNS).unionByName(conform_records(feed))
-    return publish_scores(S.scored_suppliers(suppliers, combined, model, as_of), snapshot_path)
+    return publish_scores(S.scored_suppliers(suppliers, with_feed(records, feed), model, as_of), place)
+
+
+def with_feed(records: DataFrame, feed: DataFrame) -> DataFrame:
+    """The stored records followed by the conformed feed, repeats kept."""
+    return records.select(*schemas.RECORD_COLUMNS).unionByName(conform_records(feed))
 
 
 # ---------------------------------------------------------------- report datasets
@@ -185,25 +198,24 @@ def bi_datasets(records: DataFrame, scores: DataFrame, wide: DataFrame, model: R
 
 
 def analyst_datasets(records: DataFrame, scores: DataFrame, model: RiskModel = DEFAULT_MODEL) -> dict[str, DataFrame]:
-    """The six analyst queries against one score snapshot, sharing two passes over the records.
+    """The six analyst queries against one score snapshot.
 
-    Partials per supplier, compliance status and audit age are computed once
-    and checkpointed; the dashboard, watchlist, compliance gaps and spend
-    index merge them to their own grain. The material queries take one more
-    pass at supplier-material grain, with the spend total and hot-key counts
-    from the checkpoint.
+    Partials per supplier and compliance status are computed once and
+    checkpointed; the dashboard, watchlist and spend index merge them to their
+    own grain. The material queries and the compliance gaps, whose grains are
+    nearly as fine as the records, each take a pruned pass of their own, with
+    the spend total and hot-key counts from the checkpoint.
     """
     ensure_checkpoint_dir(records.sparkSession)
-    fine = P.record_partials(records, A.COMPLIANCE_GRAIN, model).checkpoint(eager=True)
-    per_supplier = P.merge_partials(fine, ["supplier_id"])
-    per_status = P.merge_partials(fine, A.STATUS_GRAIN)
+    per_status = P.record_partials(records, A.STATUS_GRAIN, model).checkpoint(eager=True)
+    per_supplier = P.merge_partials(per_status, ["supplier_id"])
     pairs = P.record_partials(records, A.PAIR_GRAIN, model)
     return {
         "supplier_dashboard": A.supplier_dashboard_from_partials(per_supplier, scores, model),
         "country_dependency": A.country_dependency_from_pairs(pairs, scores, per_supplier=per_supplier),
         "sole_source_materials": A.sole_source_from_pairs(pairs, scores, model, per_supplier=per_supplier),
         "high_risk_watchlist": A.high_risk_from_partials(per_status, scores, model=model),
-        "compliance_gaps": A.compliance_gaps_from_partials(fine, scores),
+        "compliance_gaps": A.compliance_gaps(records, scores, model=model),
         "spend_risk_index": A.spend_risk_from_partials(per_supplier, scores),
     }
 
@@ -276,13 +288,12 @@ def full_risk_refresh(
     store_source_tables(suppliers, records, tables)
     stored_suppliers, stored_records = read_stored_tables(spark, tables)
     wide = persist_wide(S.scored_suppliers(stored_suppliers, stored_records, model, as_of))
-    snapshot_path = f"{out_dir}/risk_scores"
-    scores = publish_scores(wide, snapshot_path)
+    scores = publish_scores(wide, f"{out_dir}/risk_scores")
     reports = [(df, f"{out_dir}/console/{name}") for name, df in console_datasets(wide).items()]
     reports += [(df, f"{out_dir}/charts/{name}") for name, df in chart_datasets(wide, model).items()]
     reports += [(df, f"{out_dir}/bi/{name}") for name, df in bi_datasets(stored_records, scores, wide, model).items()]
     write_all(reports, fmt)
-    return R.risk_summary(sinks.read_dataset(spark, snapshot_path, schema=schemas.RISK_SCORES))
+    return R.risk_summary(scores)
 
 
 def data_quality_gate(suppliers: DataFrame, records: DataFrame, out_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/supplyrisk/{job}/{uuid.uuid4().hex}"
 
 
+def published_place(spark: SparkSession, source: str, name: str) -> str:
+    """The fixed place of a published table made from ``source``, where later jobs find it."""
+    digest = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/supplyrisk/published/{digest}/{name}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder when the context has none yet."""
     if not spark.sparkContext.getCheckpointDir():
