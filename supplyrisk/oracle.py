@@ -26,6 +26,7 @@ def sql_names() -> list[str]:
 
 
 FEED_MARK = "-- @conformed_feed"
+SNAPSHOT_SCORES_MARK = "-- @scores_by_snapshot"
 RECORDS_WITH_FEED_MARK = "-- @records_with_feed"
 STORED_RECORDS_SOURCE = "    FROM supply_chain_records\n),\ndim AS ("
 
@@ -35,11 +36,12 @@ def oracle_sql(name: str) -> str:
 
     A body that starts with ``WITH`` stands alone; any other body follows the
     shared score prefix. ``-- @conformed_feed`` inserts the conformed feed,
-    and ``-- @records_with_feed`` scores the stored records plus that feed.
+    ``-- @records_with_feed`` scores the stored records plus that feed, and
+    ``-- @scores_by_snapshot`` scores the records of several snapshots apart.
     """
     body = _read(f"{name}.sql")
     feed = _read("_conformed_feed.sql").rstrip()
-    body = body.replace(FEED_MARK, feed)
+    body = body.replace(FEED_MARK, feed).replace(SNAPSHOT_SCORES_MARK, _read("_scores_by_snapshot.sql"))
     if body.lstrip().upper().startswith("WITH"):
         return body
     prefix = _read("_scores_prefix.sql")
