@@ -23,6 +23,7 @@ from supplyrisk.llm import (
     token_store,
     vector_search,
 )
+from supplyrisk.llm import toxicity as toxicity_models
 from supplyrisk.llm.corpus import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -83,3 +84,8 @@ def even_shards(spark: SparkSession, source: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding."""
     return vector_search.nearest_vectors(read_table(spark, source, "embeddings"))
+
+
+def toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """The probability that each document is toxic, learnt from the labelled ones."""
+    return toxicity_models.score_toxicity(read_table(spark, source, "documents"), read_table(spark, source, "labels"))
