@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplyrisk.llm import (
+    manifest,
     mixing,
     near_duplicates,
     ngram_model,
@@ -89,3 +91,9 @@ def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
 def toxicity(spark: SparkSession, source: str) -> DataFrame:
     """The probability that each document is toxic, learnt from the labelled ones."""
     return toxicity_models.score_toxicity(read_table(spark, source, "documents"), read_table(spark, source, "labels"))
+
+
+def dataset_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """The Merkle manifest of the documents, checked against changed copies of one document in five."""
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return manifest.merkle_manifest(read_table(spark, source, "documents"), tampered)
