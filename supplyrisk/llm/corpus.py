@@ -60,15 +60,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
-    """Ids and texts of about ``CHUNK`` bytes each."""
+def text_chunks(batches: Iterator[pa.RecordBatch], most: int = CHUNK) -> Iterator[tuple[list, list[bytes]]]:
+    """Ids and texts of about ``most`` bytes each."""
     ids, texts, size = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             ids.append(doc_id)
             texts.append(text.as_buffer().to_pybytes() if text.is_valid else b"")
             size += len(texts[-1])
-            if size > CHUNK:
+            if size > most:
                 yield ids, texts
                 ids, texts, size = [], [], 0
     if ids:

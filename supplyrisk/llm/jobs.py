@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyrisk.llm import (
+    collocations,
     manifest,
     mixing,
     near_duplicates,
@@ -97,3 +98,8 @@ def dataset_manifest(spark: SparkSession, source: str) -> DataFrame:
     """The Merkle manifest of the documents, checked against changed copies of one document in five."""
     tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     return manifest.merkle_manifest(read_table(spark, source, "documents"), tampered)
+
+
+def phrase_collocations(spark: SparkSession, source: str) -> DataFrame:
+    """The two thousand firmest phrases of every language."""
+    return collocations.mine_collocations(read_table(spark, source, "documents"))
