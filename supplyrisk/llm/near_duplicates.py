@@ -34,6 +34,8 @@ SIMILAR = 75  # per cent
 BANDS, ROWS = 36, 4
 REGISTERS = BANDS * ROWS
 MANTISSA = 10
+#: Bytes of text whose shingles a task holds at once; each takes it some forty bytes.
+CHUNK = 1_000_000
 #: Register agreement below which a pair of similarity 0.75 is five standard deviations away.
 LEAST_AGREEMENT = 0.57
 
@@ -88,7 +90,7 @@ def signatures(docs: DataFrame) -> DataFrame:
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
-        for ids, texts in text_chunks(batches):
+        for ids, texts in text_chunks(batches, CHUNK):
             sets = shingler.sets(texts)
             full = [s for s in sets if len(s)]
             rows = iter(registers(full) if full else ())
@@ -125,14 +127,14 @@ def _shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
-        for ids, texts in text_chunks(batches):
+        for ids, texts in text_chunks(batches, CHUNK):
             sets = [pa.array(s.view(np.int64)) for s in shingler.sets(texts)]
             offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.concat_arrays(sets))], ["id", "shingles"]
             )
 
-    wanted = ids.select(F.col("id").alias("doc_id"))
+    wanted = small_side(ids.select(F.col("id").alias("doc_id")), "8")  # else all texts are shuffled for a few
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
     return rows.mapInArrow(hashed, "id bigint, shingles array<bigint>")
 
