@@ -12,10 +12,15 @@ pass, a prefix of a seeded order that fills the rest of its budget. The prefix
 ends at a cut value of the order's hash, found from sums over hash ranges, so no
 source is ever sorted in one task and no text moves.
 
+Documents are whole, so a prefix ends just before or just after the document that
+crosses the budget. Siblings settle this together: those nearest to the later end
+take it, as long as that brings the sum of the family nearer to its budget.
+
 Null languages and sources are values of their own; null and empty texts hold no
 tokens and are left out; a value without a stated weight weighs 1 and one of
-weight 0 or less gets nothing; repeated rows count each; an empty table gives an
-empty result.
+weight 0 or less gets nothing; repeated rows count each and are taken together; a
+column that bears the name of an added one stays in its place; an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -94,6 +99,17 @@ def leaf_budgets(supply: DataFrame, share: float, max_epochs: int, weights: Mapp
     return budgets
 
 
+def settled_cuts(ends: DataFrame, family: list[str]) -> DataFrame:
+    """Add ``later``: whether a leaf's prefix ends after the document that crosses its budget.
+
+    ``ends`` has each leaf's ``rest`` to fill and the tokens of its prefix at both ends, ``low`` and ``high``.
+    """
+    together = Window.partitionBy(*family)
+    nearest = together.orderBy(F.expr("(low - rest) / (high - low)"), "high", *[c for c in ends.columns if c not in family])
+    added = F.sum(F.expr("high - low")).over(nearest.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return ends.withColumn("later", added - F.expr("(high - low) / 2") <= F.sum(F.expr("rest - low")).over(together))
+
+
 def mix_documents(
     docs: DataFrame,
     domain: Column | None = None,
@@ -103,27 +119,28 @@ def mix_documents(
     seed: int = 17,
 ) -> DataFrame:
     """The rows of the mixture: the columns of ``docs`` plus ``mix_domain``, ``mix_tokens`` and ``mix_epoch``."""
-    kept = docs.columns
-    tokens = F.expr(f"CAST(regexp_count(text, r'{WORD}') AS BIGINT)")
     sized = docs.select(
-        *[F.col(f"`{c}`") for c in kept],
-        (domain_of_source() if domain is None else domain).alias("mix_domain"),
-        tokens.alias("mix_tokens"),
-    ).where("mix_tokens > 0")
-    narrow = checkpointed(sized.select("doc_id", F.col("mix_domain").alias("domain"), "lang", "source", F.col("mix_tokens").alias("tokens")))
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        (domain_of_source() if domain is None else domain).alias("domain"),
+        "lang",
+        "source",
+        F.expr(f"CAST(regexp_count(text, r'{WORD}') AS BIGINT)").alias("tokens"),
+        F.expr("xxhash64(doc_id, text)").alias("id"),
+    ).where("tokens > 0")
+    narrow = checkpointed(sized.drop("row"))
     budgets = leaf_budgets(narrow.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")), share, max_epochs, weights or WEIGHTS)
+    key = [f"leaf_{c}" for c in LEVELS]
     leaves = budgets.where("given > 0").select(
-        *[F.col(c).alias(f"leaf_{c}") for c in LEVELS],
+        *[F.col(c).alias(k) for c, k in zip(LEVELS, key, strict=True)],
         F.expr("CAST(floor(given / tokens + 1e-9) AS INT)").alias("passes"),
         F.expr("given - tokens * floor(given / tokens + 1e-9)").alias("rest"),
     )
-    place = F.expr(f"xxhash64({seed}, passes, doc_id) & 9223372036854775807L")
+    place = F.expr(f"xxhash64({seed}, passes, id) & 9223372036854775807L")
 
-    def in_leaf(frame: DataFrame, leaf: DataFrame, names: tuple[str, ...]) -> DataFrame:
-        return frame.join(leaf, [F.col(c).eqNullSafe(F.col(f"leaf_{level}")) for c, level in zip(names, LEVELS, strict=True)])
+    def in_leaf(frame: DataFrame, leaf: DataFrame) -> DataFrame:
+        return frame.join(leaf, [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(LEVELS, key, strict=True)])
 
-    key = [f"leaf_{c}" for c in LEVELS]
-    placed = in_leaf(narrow, leaves, LEVELS).select(*key, "rest", "tokens", place.alias("place"))
+    placed = in_leaf(narrow, leaves).select(*key, "rest", "tokens", place.alias("place"))
     placed = placed.withColumn("range", F.expr(f"place div {2**63 // RANGES}"))
     sums = placed.groupBy(*key, "range").agg(F.sum("tokens").alias("tokens"), F.first("rest").alias("rest"))
     before = Window.partitionBy(*key).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
@@ -132,24 +149,24 @@ def mix_documents(
         .where("before < rest AND before + tokens >= rest")
         .select(*[F.col(k).alias(f"at_{k}") for k in key], F.col("range").alias("at_range"), "before")
     )
-    last = placed.join(
-        reached, [*[F.col(k).eqNullSafe(F.col(f"at_{k}")) for k in key], F.col("range") == F.col("at_range")]
-    )
+    same_leaf = [F.col(k).eqNullSafe(F.col(f"at_{k}")) for k in key]
+    last = placed.join(reached, [*same_leaf, F.col("range") == F.col("at_range")])
     row = Window.partitionBy(*key).orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    cuts = (
+    ends = (
         last.withColumn("total", F.col("before") + F.sum("tokens").over(row))
-        .where("total >= rest")
-        .groupBy(*key)
-        .agg(F.min("place").alias("cut"))
-        .select(*[F.col(k).alias(f"at_{k}") for k in key], "cut")
-    )
-    plan = checkpointed(
-        leaves.join(cuts, [F.col(k).eqNullSafe(F.col(f"at_{k}")) for k in key], "left").select(
-            *key, "passes", F.expr("coalesce(cut, -1L)").alias("cut")
+        .groupBy(*key, "rest")
+        .agg(
+            F.expr("min(place) FILTER (WHERE total >= rest)").alias("crossing"),
+            F.expr("coalesce(max(total) FILTER (WHERE total < rest), min(before))").alias("low"),
+            F.expr("min(total) FILTER (WHERE total >= rest)").alias("high"),
         )
     )
-    chosen = in_leaf(sized, plan, ("mix_domain", "lang", "source"))
-    copies = chosen.withColumn("mix_copies", F.col("passes") + F.when(place <= F.col("cut"), 1).otherwise(0)).where("mix_copies > 0")
-    return copies.select(
-        *[F.col(f"`{c}`") for c in kept], "mix_domain", "mix_tokens", F.explode(F.expr("sequence(1, mix_copies)")).alias("mix_epoch")
+    cuts = settled_cuts(ends, key[:-1]).select(
+        *[F.col(k).alias(f"at_{k}") for k in key], F.expr("IF(later, crossing, crossing - 1)").alias("cut")
     )
+    plan = checkpointed(leaves.join(cuts, same_leaf, "left").select(*key, "passes", F.expr("coalesce(cut, -1L)").alias("cut")))
+    copies = F.col("passes") + F.when(place <= F.col("cut"), 1).otherwise(0)
+    chosen = in_leaf(sized, plan).withColumn("copies", copies).where("copies > 0")
+    added = {"mix_domain": F.col("domain"), "mix_tokens": F.col("tokens"), "mix_epoch": F.explode(F.expr("sequence(1, copies)"))}
+    mixed = chosen.select("row", *[value.alias(name) for name, value in added.items()])
+    return mixed.select("row.*", *[name for name in added if name not in docs.columns])

@@ -14,7 +14,10 @@ All work on texts is SQL expressions inside the row. Only two small tables leave
 the cluster: counts of vote patterns and of feature values, both of fixed size.
 
 Positions count code points. Null texts count as empty and hold no spans; ties
-in position are ordered by kind; an empty table gives an empty result.
+in position are ordered by kind; repeated rows are reported each; other columns
+may bear any name; an empty table gives an empty result. Texts of any length and
+number of matches are searched whole: positions are running sums found in
+logarithmically many passes, so the time hardly grows faster than the text.
 """
 
 from __future__ import annotations
@@ -49,10 +52,13 @@ VALID = {
     "identifier": "length(ltrim(substring(m, 1, 1), m)) > 0",  # one character over and over identifies nothing
 }
 
-#: Words that announce an identifier.
+#: Words that announce an identifier, in English, German, French and Spanish.
 GAZETTEER = (
     "account", "apikey", "call", "card", "contact", "customer", "iban", "id", "key", "login", "member", "mobile",
     "passport", "password", "patient", "phone", "pin", "secret", "ssn", "tel", "token", "user",
+    "ausweis", "benutzer", "handy", "karte", "kennwort", "konto", "kunde", "kundennummer", "passwort", "steuernummer", "telefon",
+    "carte", "client", "compte", "identifiant", "jeton", "passeport", "portable", "téléphone",
+    "clave", "cliente", "contraseña", "cuenta", "móvil", "pasaporte", "tarjeta", "teléfono", "usuario",
 )
 #: Votes on a candidate ``c``: 1 for personal, 0 against, null to abstain.
 LABELERS = {
@@ -74,6 +80,24 @@ FEATURES = {
 CONTEXT = 24
 
 
+#: Code points of text from which replaced texts are put together at once.
+BLOCK = 512
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``value``, computed once, under a name."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _running(values: str, joined: str) -> str:
+    """SQL for the running totals of an array of numbers from 0; ``joined`` combines ``a`` and ``b``.
+
+    Every pass doubles the number of elements that each total covers.
+    """
+    wider = f"transform(t, (b, i) -> {_let('a', 'coalesce(get(t, i - shiftleft(1, k)), 0)', joined)})"
+    return _let("v", values, f"aggregate(sequence(0, CAST(log2(size(v) + 1) AS INT)), v, (t, k) -> {wider})")
+
+
 def _matches(kind: str) -> Column:
     """All matches of a kind in ``text`` as structs of start, end, value and the text before it.
 
@@ -83,13 +107,14 @@ def _matches(kind: str) -> Column:
     pattern = "r'" + PATTERNS[kind] + "'"
     found, between = f"regexp_extract_all(text, {pattern}, 0)", f"split(text, {pattern}, -1)"
     empty = "CAST(array() AS ARRAY<STRUCT<start: INT, end: INT, value: STRING, before: STRING>>)"
-    placed = (
-        f"aggregate(arrays_zip({found}, {between}), struct(0 AS at, {empty} AS spans), (s, x) -> IF(x.`0` IS NULL, s, struct("
-        "s.at + length(x.`1`) + length(x.`0`) AS at, concat(s.spans, array(struct(s.at + length(x.`1`) AS start, "
-        f"s.at + length(x.`1`) + length(x.`0`) AS end, x.`0` AS value, right(x.`1`, {CONTEXT}) AS before))) AS spans)), s -> s.spans)"
+    ends = _running("transform(z, x -> length(x.`1`) + coalesce(length(x.`0`), 0))", "a + b")
+    spans = (
+        "transform(z, (x, i) -> struct(ends[i] - length(x.`0`) AS start, ends[i] AS end, x.`0` AS value, "
+        f"right(x.`1`, {CONTEXT}) AS before))"
     )
+    placed = _let("z", f"arrays_zip({found}, {between})", _let("ends", ends, spans))
     some = f"exists({found}, m -> {VALID[kind]})"
-    valid = f"filter({placed}, x -> exists(array(x.value), m -> {VALID[kind]}))"
+    valid = f"filter({placed}, x -> x.value IS NOT NULL AND exists(array(x.value), m -> {VALID[kind]}))"
     return F.expr(f"CASE WHEN {some} THEN {valid} ELSE {empty} END")
 
 
@@ -153,33 +178,48 @@ def span_classifier(docs: DataFrame) -> str:
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
-    """Add ``spans``: structs of start, rank of the kind and end, in order; other columns stay as they are."""
+    """``row``, the columns of ``docs`` as one struct, its ``text`` and ``spans``: structs of start, rank of the kind and end, in order."""
     odds = span_classifier(docs)
-    names = [f"found_{k}" for k in KINDS]
-    found = docs.drop("spans", *names).withColumn("whole_text", F.col("text"))
-    found = _as_text(found).withColumns({name: _matches(kind) for name, kind in zip(names, KINDS, strict=True)})
+    found = _as_text(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text"))
+    found = found.withColumns({f"found_{kind}": _matches(kind) for kind in KINDS})
     fixed = ", ".join(
         f"transform(found_{kind}, x -> struct(x.start AS start, {rank} AS kind, x.end AS end))" for rank, kind in enumerate(KINDS[:-1])
     )
     found = found.withColumn("spans", F.expr(f"sort_array(concat({fixed}))"))
-    apart = "NOT exists(spans, x -> x.start < c.end AND c.start < x.end)"
-    more = f"transform(filter(found_identifier, c -> {apart} AND {odds} > 0D), x -> struct(x.start AS start, {len(KINDS) - 1} AS kind, x.end AS end))"
-    return (
-        found.withColumn("spans", F.expr(f"IF(size(found_identifier) = 0, spans, sort_array(concat(spans, {more})))"))
-        .withColumn("text", F.col("whole_text"))
-        .drop("whole_text", *names)
+    # A candidate stays if no span that starts before its end reaches past its start.
+    marks = (
+        "sort_array(concat(transform(spans, x -> struct(x.start AS at, 1 AS is_span, x.end AS reach, 0 AS i)), "
+        "transform(found_identifier, (c, i) -> struct(c.end AS at, 0 AS is_span, 0 AS reach, i AS i))))"
     )
+    clear = "filter(marks, (m, k) -> m.is_span = 0 AND reach[k] <= found_identifier[m.i].start)"
+    apart = _let("marks", marks, _let("reach", _running("transform(marks, m -> m.reach)", "greatest(a, b)"), clear))
+    more = (
+        f"transform(filter(transform({apart}, m -> found_identifier[m.i]), c -> {odds} > 0D), "
+        f"x -> struct(x.start AS start, {len(KINDS) - 1} AS kind, x.end AS end))"
+    )
+    spans = F.expr(f"IF(size(found_identifier) = 0, spans, sort_array(concat(spans, {more})))")
+    return found.select("row", "text", spans.alias("spans"))
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of ``text`` replaced by the name of its kind in angle brackets."""
     names = "array(" + ", ".join(f"'<{k.upper()}>'" for k in KINDS) + ")"
-    parts = (
-        "aggregate(spans, struct(0 AS at, CAST(array() AS ARRAY<STRING>) AS parts), (s, x) -> IF(x.end <= s.at, s, struct(x.end AS at, "
-        f"concat(s.parts, array(substring(text, s.at + 1, greatest(x.start - s.at, 0)), {names}[x.kind])) AS parts)), "
-        "s -> concat(array_join(s.parts, ''), substring(text, s.at + 1)))"
+
+    def cut(start: str, length: str) -> str:
+        """A part of the text, read from the blocks that hold it."""
+        blocks = f"slice(blocks, CAST({start} div {BLOCK} AS INT) + 1, CAST(({start} + {length}) div {BLOCK} - {start} div {BLOCK} AS INT) + 1)"
+        return f"substring(array_join({blocks}, ''), {start} % {BLOCK} + 1, {length})"
+
+    replaced = f"IF(x.end <= at, '', concat({cut('at', 'greatest(x.start - at, 0)')}, {names}[x.kind]))"
+    parts = f"transform(spans, (x, i) -> {_let('at', 'coalesce(get(reach, i - 1), 0)', replaced)})"
+    rest = _let("at", "element_at(reach, -1)", cut("at", "(length(text) - at)"))
+    whole = _let(
+        "blocks",
+        f"regexp_extract_all(text, '(?s).{{1,{BLOCK}}}', 0)",
+        _let("reach", _running("transform(spans, x -> x.end)", "greatest(a, b)"), f"concat(array_join({parts}, ''), {rest})"),
     )
-    return find_spans(docs).withColumn("text", F.expr(f"IF(size(spans) = 0, text, {parts})")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    hidden = F.expr(f"IF(size(spans) = 0, row.text, {whole})").alias("text")
+    return find_spans(docs).select(*[hidden if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def report_spans(docs: DataFrame) -> DataFrame:
@@ -189,5 +229,5 @@ def report_spans(docs: DataFrame) -> DataFrame:
     counts = [F.expr(f"CAST(size(filter(spans, x -> x.kind = {i})) AS BIGINT)").alias(f"n_{k}") for i, k in enumerate(KINDS)]
     fixed = f"filter(spans, x -> x.kind < {len(KINDS) - 1})"
     return find_spans(docs.select("doc_id", "text")).select(
-        "doc_id", *counts[:-1], F.expr(f"sha2({listed(fixed)}, 256)").alias("base_sha256"), F.expr(listed("spans")).alias("spans"), counts[-1]
+        "row.doc_id", *counts[:-1], F.expr(f"sha2({listed(fixed)}, 256)").alias("base_sha256"), F.expr(listed("spans")).alias("spans"), counts[-1]
     )
