@@ -12,12 +12,15 @@ no group is ever gathered in one task, however many rows a source holds.
 Defined results for odd input: a null text counts as empty; texts with fewer
 than ``MIN_WORDS`` words or mostly repeated three-word windows fail the base
 rules and stay out of the estimates; a null language or source is a value of its
-own; sources with fewer than ``min_rows`` texts are judged by the estimate of
-their whole language, and a language with fewer than that keeps all of them.
+own; sources with fewer than ``min_rows`` texts are judged together per language,
+and those still too few by the estimate of all texts; repeated rows and ids are
+judged each by itself; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +46,12 @@ CHI2_MEDIAN, CHI2_975 = 4.351, 12.833
 CUTOFF = 25.745
 #: Share of a group that a concentration step keeps.
 CORE = 0.75
+#: The group of all texts.
+ALL_TEXTS = 0
 STARTS = ("median", "classical", "clipped")
 STEPS = 3
+#: Estimates that are sent to every task, at 300 bytes each; more of them meet the vectors in a shuffle.
+SENT_ESTIMATES = 50_000
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -139,22 +146,24 @@ ESTIMATE = [*[f"m{i}" for i in range(DIM)], *[f"l{i}{j}" for i in range(DIM) for
 VECTOR = [f"x{i}" for i in range(DIM)]
 
 
-def _concentrated(vectors: DataFrame, estimates: DataFrame, keys: list[str], quantile: float, factor: float | None) -> DataFrame:
+def _concentrated(
+    vectors: DataFrame, estimates: DataFrame, keys: list[str], quantile: float, factor: float | None, side: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Estimates from the rows nearest to the given ones.
 
     Kept are rows up to the ``quantile`` of distances of their group, times
     ``factor`` where the quantile only sets the scale.
     """
     limits = (
-        _with_distance(vectors.join(estimates.select(*keys, *ESTIMATE), "group"))
+        _with_distance(vectors.join(side(estimates.select(*keys, *ESTIMATE)), "group"))
         .groupBy(*keys)
         .agg(F.expr(f"percentile_approx(d2, {quantile})").alias("limit"), *[F.first(c).alias(c) for c in ESTIMATE])
     )
-    near = _with_distance(vectors.join(limits, "group")).where(F.col("d2") <= F.col("limit") * (factor or 1.0))
+    near = _with_distance(vectors.join(side(limits), "group")).where(F.col("d2") <= F.col("limit") * (factor or 1.0))
     return _factored(near.groupBy(*keys).agg(*_sums(VECTOR)))
 
 
-def _starting_estimates(vectors: DataFrame) -> DataFrame:
+def _starting_estimates(vectors: DataFrame, side: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Three deterministic starts per group: medians with quartile spreads, plain moments, moments of clipped rows."""
     quartiles = vectors.groupBy("group").agg(
         *[F.expr(f"percentile_approx({x}, array(0.25D, 0.5D, 0.75D))").alias(f"quartiles{i}") for i, x in enumerate(VECTOR)]
@@ -164,7 +173,7 @@ def _starting_estimates(vectors: DataFrame) -> DataFrame:
         f"quartiles{i}[1] - 2 * (quartiles{i}[2] - quartiles{i}[0]))"
         for i in range(DIM)
     ]
-    together = vectors.join(quartiles, "group").withColumn("start", F.explode(F.array(*map(F.lit, STARTS))))
+    together = vectors.join(side(quartiles), "group").withColumn("start", F.explode(F.array(*map(F.lit, STARTS))))
     values = [f"IF(start = 'clipped', {clipped[i]}, x{i})" for i in range(DIM)]
     moments = together.groupBy("group", "start").agg(
         *_sums(values), *[F.first(f"quartiles{i}").alias(f"quartiles{i}") for i in range(DIM)]
@@ -180,50 +189,56 @@ def _starting_estimates(vectors: DataFrame) -> DataFrame:
     return _factored(moments.withColumns(median | spreads))
 
 
-def robust_estimates(vectors: DataFrame) -> DataFrame:
-    """Centre and factored covariance per ``group``: the tightest of three concentrated starts, reweighted once."""
-    estimates = checkpointed(_starting_estimates(vectors))
+def robust_estimates(vectors: DataFrame, side: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Centre and factored covariance per ``group``: the tightest of three concentrated starts, reweighted once.
+
+    ``side`` marks a table of one row per group and start for the joins with the vectors.
+    """
+    estimates = checkpointed(_starting_estimates(vectors, side))
     for _ in range(STEPS):
-        estimates = checkpointed(_concentrated(vectors, estimates, ["group", "start"], CORE, None))
+        estimates = checkpointed(_concentrated(vectors, estimates, ["group", "start"], CORE, None, side))
     tightest = estimates.groupBy("group").agg(
         F.expr(f"min_by(struct({', '.join(ESTIMATE)}), struct(spread, start))").alias("e")
     ).select("group", "e.*")
-    return checkpointed(_concentrated(vectors, tightest, ["group"], 0.5, CHI2_975 / CHI2_MEDIAN))
+    return checkpointed(_concentrated(vectors, tightest, ["group"], 0.5, CHI2_975 / CHI2_MEDIAN, side))
+
+
+def text_groups(sizes: DataFrame, min_rows: int) -> DataFrame:
+    """The group that judges each language and source of ``sizes``: its own, the small sources of its language, or all texts."""
+    rest = f"sum(IF(n < {min_rows}, n, 0)) OVER (PARTITION BY lang)"
+    own = "xxhash64(1, lang IS NULL, lang, source IS NULL, source)"
+    group = f"CASE WHEN n >= {min_rows} THEN {own} WHEN {rest} >= {min_rows} THEN xxhash64(2, lang IS NULL, lang) ELSE {ALL_TEXTS} END"
+    return sizes.select(F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), F.expr(group).alias("group"))
 
 
 def judge_texts(docs: DataFrame, min_rows: int = MIN_ROWS, cutoff: float = CUTOFF) -> DataFrame:
     """One row per document: its counts, ``base_failed``, the squared distance and the verdict ``kept``."""
     counts = stored(
-        text_counts(docs).withColumn(
-            "base_failed", F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > 50 * n_words")
-        ),
+        text_counts(docs)
+        .withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > 50 * n_words"))
+        .withColumn("row_key", F.monotonically_increasing_id()),
         "text_counts",
     )
     good = counts.where("NOT base_failed")
-    sizes = good.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    groups = checkpointed(
-        sizes.withColumn("large", F.expr(f"n >= {min_rows}")).select(
-            F.col("lang").alias("g_lang"),
-            F.col("source").alias("g_source"),
-            F.expr("IF(large, struct(lang, source, true AS own), struct(lang, CAST(NULL AS STRING) AS source, false AS own))").alias("key"),
-            "n",
-        ).withColumn("group", F.expr("xxhash64(key.own, key.lang IS NULL, key.lang, key.source IS NULL, key.source)"))
-    )
-    enough = groups.groupBy("group").agg(F.sum("n").alias("n")).where(F.col("n") >= min_rows).select("group")
+    groups = checkpointed(text_groups(good.groupBy("lang", "source").agg(F.count("*").alias("n")), min_rows))
+    few = groups.count() * len(STARTS) <= SENT_ESTIMATES
+    side = F.broadcast if few else lambda frame: frame
     named = [F.expr(f"CAST({formula} AS DOUBLE)").alias(f"x{i}") for i, (formula, _) in enumerate(STATISTICS.values())]
-    vectors = (
-        good.join(groups, F.expr("lang <=> g_lang AND source <=> g_source")).select("doc_id", "group", *named).join(enough, "group")
+    judged = stored(
+        good.join(side(groups), F.expr("lang <=> g_lang AND source <=> g_source")).select("row_key", "group", *named), "text_vectors"
     )
-    vectors = stored(vectors, "text_vectors")
-    estimates = robust_estimates(vectors)
+    vectors = judged
+    if not groups.where(F.col("group") == ALL_TEXTS).isEmpty():
+        vectors = judged.union(judged.where(F.col("group") != ALL_TEXTS).withColumn("group", F.lit(ALL_TEXTS).cast("long")))
+    estimates = robust_estimates(vectors, side)
     scales = (
-        _with_distance(vectors.join(estimates, "group"))
+        _with_distance(vectors.join(side(estimates), "group"))
         .groupBy("group")
         .agg(F.expr("percentile_approx(d2, 0.5)").alias("middle"), *[F.first(c).alias(c) for c in ESTIMATE])
     )
-    distances = _with_distance(vectors.join(scales, "group")).select(
-        "doc_id", F.expr(f"d2 * {CHI2_MEDIAN} / greatest(middle, {CHI2_MEDIAN})").alias("distance2")
+    distances = _with_distance(judged.join(side(scales), "group")).select(
+        "row_key", F.expr(f"d2 * {CHI2_MEDIAN} / greatest(middle, {CHI2_MEDIAN})").alias("distance2")
     )
-    return counts.join(distances, "doc_id", "left").withColumn(
+    return counts.join(distances, "row_key", "left").drop("row_key").withColumn(
         "kept", F.expr(f"NOT base_failed AND coalesce(distance2 <= {cutoff}, true)")
     )

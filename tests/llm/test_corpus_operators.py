@@ -103,6 +103,46 @@ def test_personal_data(spark):
     assert personal_data.redact(frame).where("doc_id = 3").first().text is None
 
 
+def test_rare_languages_are_judged_and_repeated_rows_stay(spark):
+    rows = [(i, " ".join(words(200, i)), "en", f"s{i % 2}") for i in range(300)]
+    rows += [(1000 + i, " ".join(words(200, 1000 + i)), "eo", "s") for i in range(4)]
+    rows += [(2000, " ".join(w + "$$$" for w in words(200, 1)), "eo", "s"), rows[0], rows[0]]
+    got = robust_outliers.judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert collections.Counter((r.doc_id, r.kept) for r in got) == collections.Counter((i, i != 2000) for i, *_ in rows)
+
+
+def test_fixed_spans_against_a_search_by_position(spark):
+    """Random strings of the characters that the patterns are made of."""
+    rng = random.Random(8)
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(400))) for alphabet in ("ab@..-1", "12..3", "+0123456789 -(", "4 1a@.+😀0") for _ in range(60)]
+    texts += ["x@y.z 1.2.3.4 +1 222 333 4444 4111111111111111 " * 30, None, ""]
+
+    def luhn(digits):
+        return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
+    }
+    got = by_id(personal_data.report_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, text in enumerate(texts):
+        spans = sorted((m.start(), k, m.end()) for k, (name, (p, ok)) in enumerate(kinds.items()) for m in re.finditer(p, text or "") if ok(m[0]))
+        listed = ",".join(f"{[*kinds][k]}:{a}:{b}" for a, k, b in spans)
+        assert got[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest(), text
+
+
+def test_many_spans_in_a_long_text_are_replaced(spark):
+    """Invented addresses; the other columns bear names that are in use inside."""
+    text = "".join(f"é{'-' * (i % 700)} a{i}@b.cd " for i in range(3000))
+    docs = spark.createDataFrame([(1, text, "a", "b", "c")], "doc_id long, text string, spans string, row string, found_email string")
+    got = personal_data.redact(docs).first()
+    assert (got.spans, got.row, got.found_email) == ("a", "b", "c")
+    assert got.text == re.sub(r"a[0-9]+@b\.cd", "<EMAIL>", text)
+
+
 def test_long_identifiers_are_found(spark):
     keys = [hashlib.sha512(str(i).encode()).hexdigest() for i in range(40)]  # made up for the test
     texts = [f'token = "{k}" and chapter{i % 90 + 10}' for i, k in enumerate(keys)] + [f'secret: {"".join(keys[:8])}']
@@ -225,6 +265,20 @@ def test_budgets_pass_shortages_to_siblings_first(spark):
     assert got == pytest.approx({("a", "en", "s1"): 100, ("a", "en", "s2"): 150, ("a", "de", "s1"): 250, ("b", "en", "s1"): 500})
 
 
+def test_sources_meet_their_budgets_within_a_document(spark):
+    rng = random.Random(6)
+    sizes = {s: [rng.choice([5, 20, 60, 900]) for _ in range(120)] for s in ("a", "b", "c", "d")}
+    rows = [(i, "w " * n, "en", s) for s, of in sizes.items() for i, n in enumerate(of)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").withColumn("mix_tokens", F.lit("own"))
+    mixed = mixing.mix_documents(docs, weights={"source": {"d": 2.0}}, share=0.5)
+    assert mixed.columns == [*docs.columns, "mix_domain", "mix_epoch"] and {r.mix_tokens for r in mixed.collect()} == {"own"}
+    total = sum(map(sum, sizes.values())) * 0.5
+    held = collections.Counter()
+    for r in mixed.collect():
+        held[r.source] += len(r.text.split())
+    assert all(abs(held[s] - total * (0.4 if s == "d" else 0.2)) <= 900 for s in sizes) and abs(sum(held.values()) - total) <= 450
+
+
 def test_mixture_holds_its_share_and_is_repeatable(docs):
     first, second = (sorted((r.doc_id, r.mix_epoch, r.mix_tokens) for r in mixing.mix_documents(docs).collect()) for _ in range(2))
     tokens = docs.selectExpr("sum(regexp_count(text, r'[^\\x20\\x09-\\x0D]+'))").first()[0]
