@@ -12,6 +12,7 @@ from supplyrisk import schemas
 from supplyrisk.model import DEFAULT_MODEL, RiskModel
 from supplyrisk.operators import analytics as A
 from supplyrisk.operators import changes as C
+from supplyrisk.operators import current as N
 from supplyrisk.operators import history as H
 from supplyrisk.operators import partials as P
 from supplyrisk.operators import quality as Q
@@ -82,6 +83,20 @@ def feed_risk_alerts(
     return published.read_version(spark, alerts, version)
 
 
+def refresh_current_supply(
+    suppliers: DataFrame, records: DataFrame, feed: DataFrame, place: str, model: RiskModel = DEFAULT_MODEL
+) -> DataFrame:
+    """Merge a feed into the stored records, publish the current row per supplier and material at ``place`` and read it back.
+
+    The same feed gives the same table however often it is merged.
+    """
+    spark = suppliers.sparkSession
+    ensure_checkpoint_dir(spark)
+    current = N.current_records(records, feed).checkpoint(eager=True)
+    version = published.publish(N.with_supplier_scores(current, suppliers, model), place, "supply")
+    return published.read_version(spark, place, version)
+
+
 def store_score_history(
     suppliers: DataFrame, records: DataFrame, dates: Sequence[dt.date | str], path: str, model: RiskModel = DEFAULT_MODEL
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from supplyrisk.operators import quality as Q
 from supplyrisk.operators import reports as R
 from supplyrisk.operators import scoring as S
 from supplyrisk.operators import changes as C
-from supplyrisk.operators import forecast, repair, sourcing
+from supplyrisk.operators import backtest, companies, forecast, repair, sourcing
 from supplyrisk.operators import partials as P
 from supplyrisk.plans import follow_up, runs
 from supplyrisk.plans.workspace import ensure_checkpoint_dir, published_place, run_dir
@@ -31,6 +31,7 @@ AS_OF = "2025-01-01"
 #: The last days of the reporting year's months.
 MONTH_ENDS = [str(dt.date(2025 + month // 12, month % 12 + 1, 1) - dt.timedelta(days=1)) for month in range(1, 13)]
 FORECAST_CUTOFF = "2025-09-30"
+BACKTEST_CUTOFF = "2025-06-30"
 
 
 def suppliers_of(spark: SparkSession, source: str) -> DataFrame:
@@ -265,6 +266,22 @@ def score_history(spark: SparkSession, source: str) -> DataFrame:
     return follow_up.store_score_history(suppliers_of(spark, source), records_of(spark, source), MONTH_ENDS, path)
 
 
+def risk_model_backtest(spark: SparkSession, source: str) -> DataFrame:
+    """Mid-year scores against the suppliers' second half of the year."""
+    return backtest.backtest(suppliers_of(spark, source), records_of(spark, source), BACKTEST_CUTOFF)
+
+
+def company_dependency(spark: SparkSession, source: str) -> DataFrame:
+    per_supplier, scores = shared_scores(spark, source)
+    return companies.company_dependency(suppliers_of(spark, source), records_of(spark, source), scores, per_supplier=per_supplier)
+
+
+def current_supply(spark: SparkSession, source: str) -> DataFrame:
+    """The stored records with the feed merged in, one row per supplier and material."""
+    place = published_place(spark, source, "current_supply")
+    return follow_up.refresh_current_supply(suppliers_of(spark, source), stored_records_of(spark, source), feed_of(spark, source), place)
+
+
 def supplier_score_drift(spark: SparkSession, source: str) -> DataFrame:
     """Publish the scores before and after the feed, and compare the two snapshots as published."""
     place = f"{run_dir(spark, 'supplier_score_drift')}/risk_scores"

@@ -7,6 +7,8 @@ Text is returned exactly as stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +50,8 @@ def without_nan(col: Column) -> Column:
     return F.when(~F.isnan(col), col)
 
 
-def conform_records(feed: DataFrame) -> DataFrame:
-    """Cast raw feed rows to the stored record schema.
+def conform_records(feed: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Cast raw feed rows to the stored record schema, followed by the feed columns ``also`` as they are.
 
     The boolean sole-source flag becomes 1/0 (null stays null), NaN measures
     become null, the record date is parsed strictly, and the incident count,
@@ -74,4 +76,5 @@ def conform_records(feed: DataFrame) -> DataFrame:
         F.col("last_audit_days_ago").cast("int").alias("last_audit_days_ago"),
         incidents.cast("int").alias("disruption_incidents"),
         date_col.alias("record_date"),
+        *also,
     )
