@@ -20,7 +20,7 @@ from supplyrisk.operators import quality as Q
 from supplyrisk.operators import reports as R
 from supplyrisk.operators import scoring as S
 from supplyrisk.operators import changes as C
-from supplyrisk.operators import backtest, candidates, companies, confidence, forecast, repair, sourcing
+from supplyrisk.operators import backtest, candidates, companies, confidence, forecast, repair, shift, sourcing
 from supplyrisk.operators import partials as P
 from supplyrisk.plans import follow_up, runs
 from supplyrisk.plans.workspace import ensure_checkpoint_dir, published_place, run_dir
@@ -253,6 +253,11 @@ def candidate_suppliers(spark: SparkSession, source: str) -> DataFrame:
     return candidates.candidate_suppliers(records_of(spark, source), scores, per_supplier=per_supplier)
 
 
+def spend_shift_plan(spark: SparkSession, source: str) -> DataFrame:
+    per_supplier, scores = shared_scores(spark, source)
+    return shift.spend_shift_plan(records_of(spark, source), scores, per_supplier)
+
+
 def tier_confidence(spark: SparkSession, source: str) -> DataFrame:
     return confidence.tier_confidence(records_of(spark, source), wide_of(spark, source))
 
