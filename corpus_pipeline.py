@@ -1,7 +1,9 @@
 """From raw documents to training ids: quality rules, near-duplicates, personal data, mixing, encoding.
 
 Each stage takes (spark, docs, sf_dir) and works on all rows that the stage
-before it kept. All but the last return the columns of ``documents``.
+before it kept. All but the last return the columns of ``documents``, whatever
+further columns there are and whatever they are called. Null and empty texts fail
+the quality rules; of repeated rows one stays; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -15,29 +17,25 @@ from supplyrisk.llm.jobs import PIECE_MODEL, tokenizer_file
 
 
 def _keyed(docs: DataFrame, name: str) -> DataFrame:
-    """A stored copy of ``docs`` with a ``row_key`` of its own for every row, as ids may be missing or repeated."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), f"pipeline/{name}")
-
-
-def _by_key(keyed: DataFrame) -> DataFrame:
-    """``keyed`` with the row key in place of the document id."""
-    return keyed.withColumn("doc_id", F.col("row_key")).drop("row_key")
+    """A stored copy of ``docs``: every row as one ``row``, under a ``key`` of its own, as ids may be missing or repeated."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), f"pipeline/{name}")
 
 
 def keep_ordinary_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     keyed = _keyed(docs, "rows_to_judge")
-    kept = robust_outliers.judge_texts(_by_key(keyed)).where("kept").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
+    judged = robust_outliers.judge_texts(keyed.select(F.col("key").alias("doc_id"), "row.text", "row.lang", "row.source"))
+    return keyed.join(judged.where("kept").select(F.col("doc_id").alias("key")), "key", "left_semi").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of every group of near-duplicates: that with the lowest document id, if any has one."""
     keyed = _keyed(docs, "rows_to_group")
-    groups = near_duplicates.near_duplicate_components(_by_key(keyed)).select(F.col("doc_id").alias("row_key"), "component_id")
-    first = F.expr("min(struct(doc_id IS NULL AS without, doc_id, row_key))")
-    kept = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first.alias("first")).select("first.row_key")
-    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
+    groups = near_duplicates.near_duplicate_components(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id")
+    first = F.expr("min(struct(doc_id IS NULL AS without, doc_id, key))")
+    kept = keyed.select("key", "row.doc_id").join(groups, "key").groupBy("component_id").agg(first.alias("first")).select("first.key")
+    return keyed.join(kept, "key", "left_semi").select("row.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
