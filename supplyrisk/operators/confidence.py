@@ -26,7 +26,7 @@ from supplyrisk.operators import partials as P
 from supplyrisk.operators import scoring as S
 from supplyrisk.operators.joins import DEFAULT_ROWS_PER_SPLIT, skew_safe_join
 
-DRAWN_ROWS = 512
+DRAWN_ROWS = 256
 REDRAWS = 4000
 TIER_COLUMNS = ["p_critical", "p_high", "p_medium", "p_low"]
 
