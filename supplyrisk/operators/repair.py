@@ -2,7 +2,7 @@
 
 Two texts match when they are equal without outer spaces and in lower case.
 Replacements are worked out on distinct spellings, of which there are far fewer
-than records, and joined to the records with hot spellings spread over tasks.
+than records, so that the records themselves stay where they are when these are looked up.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyrisk import schemas
-from supplyrisk.operators.joins import DEFAULT_ROWS_PER_SPLIT, skew_safe_join
+from supplyrisk.operators.joins import DEFAULT_ROWS_PER_SPLIT, dimension_join
 from supplyrisk.plans.workspace import ensure_checkpoint_dir
 
 STATUSES = ("FDA", "EMA", "Both", "None")
@@ -59,7 +59,7 @@ def repaired_records(suppliers: DataFrame, records: DataFrame, rows_per_split: i
     per = lambda key: used.groupBy(key).agg(F.sum("__rows").alias("__rows"))
     repaired = once
     for key, replacements in (("supplier_id", supplier_replacements(used, suppliers)), ("material", material_replacements(used))):
-        repaired = skew_safe_join(repaired, replacements, key, "left", rows_per_split, salt_columns=["id"], key_rows=per(key))
+        repaired = dimension_join(repaired, replacements.checkpoint(), key, "left", rows_per_split, salt_columns=["id"], key_rows=per(key))
     status = folded(F.col("regulatory_compliance"))
     unified = F.coalesce(*[F.when(status == s.lower(), F.lit(s)) for s in STATUSES], F.col("regulatory_compliance"))
     return repaired.withColumns(
