@@ -1,7 +1,7 @@
 """Report datasets: the scorecard, country summaries, chart series and BI views.
 
 Supplier-grain reports read the wide score frame; record-grain views pair
-records with score rows through ``skew_safe_join``. Means of scores are taken
+records with score rows through ``dimension_join``. Means of scores are taken
 in exact hundredths; text formatting uses Spark's ``format_number``, which
 rounds the double's exact value half to even.
 """
@@ -25,7 +25,7 @@ from supplyrisk.operators.analytics import (
     supplier_rows,
     weighted_score_sums,
 )
-from supplyrisk.operators.joins import DEFAULT_ROWS_PER_SPLIT, skew_safe_join, with_position
+from supplyrisk.operators.joins import DEFAULT_ROWS_PER_SPLIT, dimension_join, skew_safe_join, with_position
 
 KEY = ["supplier_id", "supplier_name", "country", "region"]
 
@@ -151,7 +151,7 @@ def enriched_records(
     """
     score_cols = scores.select(*KEY, "composite_score", "risk_tier")
     record_cols = (["id"] if with_key else []) + ["supplier_id"] + RECORD_VIEW_COLUMNS
-    joined = skew_safe_join(records.select(*record_cols), score_cols, "supplier_id", rows_per_split=rows_per_split,
+    joined = dimension_join(records.select(*record_cols), score_cols, "supplier_id", rows_per_split=rows_per_split,
                             key_rows=supplier_rows(per_supplier), spread_copies=spread_copies)
     lead = ["id", "supplier_id"] if with_key else []
     return joined.select(*lead, "supplier_name", "country", "region", *RECORD_VIEW_COLUMNS, "composite_score", "risk_tier")

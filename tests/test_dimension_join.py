@@ -4,7 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplyrisk.operators import repair
+from supplyrisk.operators import reports as R
+from supplyrisk.operators import scoring as S
 from supplyrisk.operators.joins import dimension_join, row_bytes
+from supplyrisk.plans import runs
 from tests.fixtures import GOLDEN_RECORDS, golden, stored_records_df
 
 
@@ -37,6 +40,14 @@ def test_row_bytes_count_text_and_columns(spark):
     assert row_bytes(df.limit(0)) == 0
 
 
+def test_enriching_records_moves_none(spark, no_automatic_broadcast):
+    suppliers, records = golden(spark)
+    scores = S.risk_scores(runs.persist_wide(S.scored_suppliers(suppliers, records)))
+    detail = R.enriched_records(records, scores)
+    assert "SortMergeJoin" not in plan_text(detail)
+    assert detail.count() == 8
+
+
 def test_repairing_records_moves_them_once(spark, no_automatic_broadcast):
     suppliers, _ = golden(spark)
     rows = [*GOLDEN_RECORDS, ("s1 ", "m1", *GOLDEN_RECORDS[0][2:])]
