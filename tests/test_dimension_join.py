@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from supplyrisk.operators import quality as Q
 from supplyrisk.operators import repair
 from supplyrisk.operators import reports as R
 from supplyrisk.operators import scoring as S
@@ -40,6 +41,13 @@ def test_row_bytes_count_text_and_columns(spark):
     assert row_bytes(df.limit(0)) == 0
 
 
+def test_routing_records_moves_none(spark, no_automatic_broadcast):
+    suppliers, _ = golden(spark)
+    judged = Q.classify_records(suppliers, stored_records_df(spark, GOLDEN_RECORDS))
+    assert "SortMergeJoin" not in plan_text(judged)
+    assert [r.supplier_id for r in judged.where(F.size("reasons") > 0).collect()] == ["S9"]
+
+
 def test_enriching_records_moves_none(spark, no_automatic_broadcast):
     suppliers, records = golden(spark)
     scores = S.risk_scores(runs.persist_wide(S.scored_suppliers(suppliers, records)))
