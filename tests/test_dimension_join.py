@@ -1,5 +1,7 @@
 """Joins of records with a dimension that fits every executor leave the records where they are."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +64,14 @@ def test_repairing_records_moves_them_once(spark, no_automatic_broadcast):
     repaired = repair.repaired_records(suppliers, stored_records_df(spark, rows))
     assert "SortMergeJoin" not in plan_text(repaired)
     assert [tuple(r) for r in repaired.where("id = 10").select("supplier_id", "material").collect()] == [("S1", "M1")]
+
+
+def test_quality_gate_keeps_no_third_copy_of_the_records(spark, scratch_dir):
+    suppliers, _ = golden(spark)
+    runs.ensure_checkpoint_dir(spark)
+    kept = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(kept))
+    runs.data_quality_gate(suppliers, stored_records_df(spark, GOLDEN_RECORDS), scratch_dir)
+    assert set(os.listdir(kept)) <= before
+    assert spark.read.parquet(f"{scratch_dir}/accepted").count() == 8
+    assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == 1
