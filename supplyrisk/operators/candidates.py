@@ -9,14 +9,20 @@ group can be among anybody's best few.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyrisk.operators import analytics as A
-from supplyrisk.operators.joins import DEFAULT_ROWS_PER_SPLIT, skew_safe_join
+from supplyrisk.operators.joins import DEFAULT_ROWS_PER_SPLIT, dimension_join, skew_safe_join, with_position
 from supplyrisk.operators.sourcing import supplier_id_scores
 from supplyrisk.plans.workspace import ensure_checkpoint_dir
 
+#: Materials of present suppliers that every executor holds at once.
+PRESENT_ROWS = 8_000_000
+
 
 def best_first() -> list[Column]:
     """Order of equally similar candidates."""
@@ -38,6 +44,20 @@ def supplier_ranges(
     return skew_safe_join(pairs, counts, "material", rows_per_split=rows_per_split, salt_columns=["supplier_id"]).checkpoint()
 
 
+def shared_counts(materials: DataFrame, present: DataFrame, most: int = PRESENT_ROWS) -> Iterator[DataFrame]:
+    """How many materials each group in ``present`` shares with each other group, itself included.
+
+    ``materials`` lists the materials per group ``number``, the rows of a group together. They stay
+    where they are and are counted there, so only the counts are shuffled. The ranges in ``present``
+    come to them, in parts of about ``most`` rows; each part gives all counts of its groups.
+    """
+    ours = materials.join(present, "number").selectExpr("material", "number AS present").checkpoint()
+    for part in range(parts := max(1, -(-ours.count() // most))):
+        users = ours.where(f"pmod(hash(present), {parts}) = {part}").groupBy("material").agg(F.collect_list("present").alias("users"))
+        pairs = materials.join(F.broadcast(users), "material").select(F.explode("users").alias("present"), F.col("number").alias("other"))
+        yield pairs.groupBy("present", "other").agg(F.count("*").alias("shared_materials"))
+
+
 def candidate_suppliers(
     records: DataFrame, scores: DataFrame, k: int = 3, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT, per_supplier: DataFrame | None = None
 ) -> DataFrame:
@@ -53,19 +73,29 @@ def candidate_suppliers(
         F.max("composite_score").alias("score"),
         F.expr(f"named_struct('size', count(*), 'shared', count_if({shared}), {alike})").alias("range"),
     ).checkpoint()
-    one_of_each = suppliers.groupBy("range").agg(F.min("supplier_id").alias("supplier_id"))
-    materials = ranges.where(shared).join(one_of_each, "supplier_id").select("material", "range")
-    present = materials.where("range.size > range.shared")
-    common = present.join(materials.withColumnRenamed("range", "other"), "material").groupBy("range", "other").agg(
-        F.count("*").alias("shared_materials")
-    )
+    best_of_each = suppliers.groupBy("range").agg(F.min(F.expr("struct(score IS NULL, score, supplier_id)")).alias("best"))
+    # Groups are numbered in the order of their best members, so the number also settles ties.
+    groups = with_position(
+        best_of_each.select("range", "best.supplier_id", "best.score"), [F.asc_nulls_last("score"), F.asc("supplier_id")], "number"
+    ).select("number", "range", "supplier_id").checkpoint()
+    materials = ranges.where(shared).join(groups, "supplier_id").select("material", "number").repartition("number").checkpoint()
+    nearest = Window.partitionBy("present").orderBy(F.desc("similarity"), "other")
+    closest = []
+    for counts in shared_counts(materials, groups.where("range.size > range.shared").select("number")):
+        for side in ("present", "other"):
+            counts = dimension_join(counts, groups.selectExpr(f"number AS {side}", f"range.size AS {side}_size"), side)
+        similar = counts.withColumn("similarity", F.expr("shared_materials / (present_size + other_size - shared_materials)"))
+        # The best k + 1 suppliers are in the best k + 1 groups, as each group has one.
+        closest.append(similar.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1).checkpoint())
+    common = reduce(DataFrame.unionByName, closest).join(groups.select(F.col("number").alias("present"), "range"), "present").join(
+        groups.selectExpr("number AS other", "range AS other_range"), "other"
+    ).select("range", F.col("other_range").alias("other"), "shared_materials", "similarity")
     members = suppliers.select(F.col("range").alias("other"), F.col("supplier_id").alias("candidate_supplier_id"), F.col("score").alias("candidate_score"))
     # One more than asked for, since the present supplier may be among them.
     best = members.withColumn("place", F.row_number().over(Window.partitionBy("other").orderBy(*best_first()))).where(F.col("place") <= k + 1)
     order = [F.desc("similarity"), *best_first()]
     found = (
-        common.withColumn("similarity", F.expr("shared_materials / (range.size + other.size - shared_materials)"))
-        .join(best.drop("place"), "other")
+        common.join(best.drop("place"), "other")
         .withColumn("place", F.row_number().over(Window.partitionBy("range").orderBy(*order)))
         .where(F.col("place") <= k + 1)
         .drop("place", "other")

@@ -85,3 +85,14 @@ def test_suppliers_of_equal_ranges_are_candidates_for_each_other(spark):
     found = candidates.candidate_suppliers(records, S.risk_scores(S.scored_suppliers(suppliers, records)), k=2).collect()
     expected = {(s, rank + 1, other) for s in names for rank, other in enumerate([o for o in names if o != s][:2])}
     assert {(r.current_supplier_id, r.candidate_rank, r.candidate_supplier_id) for r in found} == expected
+
+
+def test_shared_materials_are_counted_where_they_are(spark):
+    ranges = {n: {m for m in range(40) if (m * 7 + n) % (n + 2) < 2} for n in range(12)}
+    materials = spark.createDataFrame([(f"m{m}", n) for n, of in ranges.items() for m in of], "material string, number int")
+    present = spark.createDataFrame([(n,) for n in range(5)], "number int")
+    candidates.ensure_checkpoint_dir(spark)
+    expected = {(p, n, len(ranges[p] & ranges[n])) for p in range(5) for n in ranges if ranges[p] & ranges[n]}
+    for most in (1000, 20):  # in one part and in several
+        found = [tuple(r) for part in candidates.shared_counts(materials, present, most) for r in part.collect()]
+        assert sorted(found) == sorted(expected)
