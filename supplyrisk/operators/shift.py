@@ -4,7 +4,8 @@ Receivers take only a limited amount over all their materials, and the riskiest
 suppliers' spend comes first. The plan is found in rounds of offers. In each,
 the unplaced spend of a material, riskiest supplier first, is laid beside the
 amounts that its receivers could take, those with room first; where the two lines
-overlap lies an offer. Every receiver then keeps the riskiest spend it was
+overlap lies an offer. Receivers stand in another order for every material, so
+that offers spread over them and few rounds are needed. Every receiver then keeps the riskiest spend it was
 offered so far, up to its limit, and what it gives back is offered elsewhere in
 the next round. Only the ends of the lines are compared, never all suppliers of
 a material with each other. A receiver that is full only ever exchanges spend
@@ -38,11 +39,12 @@ def _offers(give: DataFrame, take: DataFrame, held: DataFrame) -> DataFrame:
     unplaced = give.join(placed, ["material", "giver"], "left").withColumn("open", F.expr("cents - coalesce(placed, 0)")).where("open > 0")
     filled = held.groupBy("receiver").agg(F.sum("amount").alias("used"), F.min("from_score").alias("lowest"))
     # ``floor`` is the score to surpass at a full receiver.
-    able = take.join(filled, "receiver", "left").selectExpr(
+    wanting = unplaced.groupBy("material").agg(F.max("from_score").alias("highest"))
+    able = take.join(wanting, "material").join(filled, "receiver", "left").selectExpr(
         "*", "CASE WHEN used >= limit THEN lowest END AS floor", "CASE WHEN used < limit THEN limit - used ELSE limit END AS width"
-    )
+    ).where("floor IS NULL OR floor < highest")
     riskiest = Window.partitionBy("material").orderBy(F.desc("from_score"), "giver")
-    readiest = Window.partitionBy("material").orderBy(F.asc_nulls_first("floor"), "receiver")
+    readiest = Window.partitionBy("material").orderBy(F.asc_nulls_first("floor"), F.xxhash64("material", "receiver"), "receiver")
     ends = unplaced.select("material", F.sum("open").over(riskiest).alias("end"), F.struct("giver", "from_score").alias("from")).unionByName(
         able.select("material", F.sum("width").over(readiest).alias("end"), F.struct("receiver", "to_score", "limit", "floor").alias("to")),
         allowMissingColumns=True,
@@ -84,7 +86,8 @@ def spend_shift_plan(
         "material", "supplier_id AS giver", "composite_score AS from_score", f"{_cents(P.total_sql(A.SPEND, model))} AS cents"
     ).where("cents > 0")
     limits = per_supplier.selectExpr("supplier_id", f"{_cents(f'{P.total_sql(A.SPEND, model)} * {growth}D')} AS limit").where("limit > 0")
-    take = pairs.where(F.col("composite_score") < min_score).select("material", "supplier_id", "composite_score").join(limits, "supplier_id").selectExpr(
+    others = pairs.where(F.col("composite_score") < min_score).join(give, "material", "left_semi")
+    take = others.select("material", "supplier_id", "composite_score").join(limits, "supplier_id").selectExpr(
         "material", "supplier_id AS receiver", "composite_score AS to_score", "limit"
     ).checkpoint()
     held = give.join(take, "material").withColumn("amount", F.col("cents")).select(*MOVE, "amount").limit(0)

@@ -57,6 +57,18 @@ def test_a_full_receiver_prefers_riskier_spend(spark):
     assert sorted(map(tuple, plan)) == [("A", "R", "M1", 50.0, 10.0, 50.0), ("B", "R", "M2", 60.0, 10.0, 150.0)]
 
 
+def test_materials_with_the_same_receivers_need_few_rounds(spark, monkeypatch):
+    n, rounds, offers = 12, [], shift._offers
+    monkeypatch.setattr(shift, "_offers", lambda *tables: rounds.append(1) or offers(*tables))
+    rows = [(f"R{i}", f"M{k}", 50) for i in range(n) for k in range(n)] + [(f"G{k}", f"M{k}", 120) for k in range(n)]
+    records = records_df(spark, [(s, m, amount, 10, 90, 1, 0, 5, "FDA", 30, 0) for s, m, amount in rows])
+    scores = {f"R{i}": 10.0 for i in range(n)} | {f"G{k}": 50.0 + k for k in range(n)}
+    given = spark.createDataFrame(list(scores.items()), "supplier_id string, composite_score double")
+    plan = shift.spend_shift_plan(records, given, P.record_partials(records, ["supplier_id"])).collect()
+    assert sum(r.moved_usd for r in plan) == 120 * n  # each receiver has room for one giver's spend
+    assert len(rounds) <= 8
+
+
 def test_stored_tables_get_a_sound_plan(spark, data_dir):
     source = f"{data_dir}/sf0.001"
     wide = jobs.score_suppliers(spark, source).collect()
