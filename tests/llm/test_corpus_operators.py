@@ -11,6 +11,7 @@ import math
 import os
 import random
 import re
+import timeit
 import zlib
 
 import numpy as np
@@ -20,6 +21,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from supplyrisk.llm import (
+    corpus,
     elias_fano,
     mixing,
     near_duplicates,
@@ -157,6 +159,14 @@ def test_elias_fano_round_trip(n, top):
     assert (read.all() == values).all() and all(read.select(i) == values[i] for i in range(0, n, 97))
 
 
+def test_words_are_split_alike_and_fast():
+    text = "".join(random.Random(3).choices("aé ß\t\n\x0b\x0c\r\x1c\x85\xa0\u2003", k=1_000_000))
+    assert corpus.split_words(text) == WORD.findall(text)
+    text = "schöne grüne Wörter\n" * 100_000
+    split = min(timeit.repeat(lambda: corpus.split_words(text), number=1, repeat=5))
+    assert split < min(timeit.repeat(lambda: text.translate({9: 32, 10: 32}), number=1, repeat=5))
+
+
 def test_stored_tokens_equal_the_tokenizer(docs, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, start = Tokenizer.from_file(file), 0
