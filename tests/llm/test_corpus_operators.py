@@ -267,6 +267,37 @@ def test_near_duplicates_against_all_pairs(docs, texts):
     assert [(got[i].n_shingles, got[i].component_id) for i in range(len(sets))] == [(len(s), x) for s, x in zip(sets, lowest, strict=True)]
 
 
+@pytest.mark.parametrize("members", [1 << 10, 40])
+def test_large_groups_of_near_copies_are_not_expanded_into_pairs(spark, monkeypatch, members):
+    base, rng, n = words(200, 5, 100_000), random.Random(8), 160
+    texts = []
+    for i in range(n):  # most pairs are a little less similar than linked ones
+        text = list(base)
+        for at in rng.sample(range(200), rng.choice([3, 5, 6, 7])):
+            text[at] = f"new{i}at{at}"
+        texts.append(" ".join(text))
+    sets = [{tuple(w[k : k + 5]) for k in range(196)} for w in map(str.split, texts)]
+    lowest = list(range(n))
+    for _ in range(n):
+        before = list(lowest)
+        for a, b in itertools.combinations(range(n), 2):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+        if lowest == before:
+            break
+    pairs, compare = [], near_duplicates.similar_pairs
+
+    def counted(rows, *more):
+        pairs.append(rows.count())
+        return compare(rows, *more)
+
+    monkeypatch.setattr(near_duplicates, "similar_pairs", counted)
+    monkeypatch.setattr(near_duplicates, "MEMBERS", members, raising=False)
+    got = by_id(near_duplicates.near_duplicate_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i].component_id for i in range(n)] == lowest
+    assert sum(pairs) < 20 * n
+
+
 def test_budgets_pass_shortages_to_siblings_first(spark):
     supply = [("a", "en", "s1", 100), ("a", "en", "s2", 1000), ("a", "de", "s1", 1000), ("b", "en", "s1", 2000)]
     frame = spark.createDataFrame(supply, "domain string, lang string, source string, tokens long")
