@@ -216,6 +216,18 @@ def test_context_predicts_held_out_text(spark):
     assert sum(r.score for r in held) > 0.2 * sum(r.base_score for r in held)
 
 
+def test_words_with_many_tokens_are_divided_without_changing_scores(spark, monkeypatch):
+    """One word makes up a third of all tokens, so that its tokens are dealt to dozens of groups."""
+    rng = random.Random(4)
+    texts = [(i, " ".join(rng.choice(["the", f"w{rng.randrange(30)}", f"x{rng.randrange(900)}"]) for _ in range(90))) for i in range(120)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(2)
+    monkeypatch.setattr(ngram_model, "HELD", 40)
+    whole = by_id(ngram_model.score_documents(docs))
+    monkeypatch.setattr(ngram_model, "GROUP_TOKENS", 100)
+    for i, row in by_id(ngram_model.score_documents(docs)).items():
+        assert (row.n_known, row.score, row.base_score) == (whole[i].n_known, pytest.approx(whole[i].score), pytest.approx(whole[i].base_score))
+
+
 @pytest.mark.parametrize("held", [0, 300, 1 << 21])
 def test_sequences_of_any_words_count_in_scores(spark, monkeypatch, held):
     """9,000 different words in pairs and triples, wherever the terms of their sequences are kept."""
