@@ -177,6 +177,23 @@ def test_stored_tokens_equal_the_tokenizer(docs, texts):
         start += len(ids)
 
 
+def test_passages_are_compared_in_blocks():
+    rng = np.random.default_rng(3)
+    shared = rng.integers(97, 123, 900, dtype=np.uint8).tobytes()
+    cores, rows, passages = [], 0, 0
+    for before in (37, 250):
+        text = rng.integers(97, 123, before, dtype=np.uint8).tobytes() + shared
+        parser = repeated_passages.Parser()
+        first, last, trigger, *_ = parser.phrases(text)
+        phrase, low, high, core, key = parser.blocks(text, first, last, trigger)
+        starts = np.concatenate([np.arange(a, b + 1) for a, b in zip(low, high, strict=True)])
+        assert sorted(starts) == list(range(len(text) - repeated_passages.LENGTH + 1))
+        cores.append({int(at) - before: int(k) for a, b, k in zip(low, high, key, strict=True) for at in range(a, b + 1) if at >= before})
+        rows, passages = rows + len(low), passages + len(starts)
+    assert cores[0] == cores[1]  # equal passages meet, whatever stands before them
+    assert 8 * rows < passages
+
+
 def test_repeated_passages_against_every_position(docs, texts):
     data, uses = [(t or "").encode() for t in texts], collections.Counter()
     for text in data:
