@@ -4,14 +4,14 @@ Each query aggregates the records to partials at the finest grain it reports
 (supplier, supplier and compliance status, supplier and material, ...) before
 pairing them with the score rows, so the join moves aggregated rows rather
 than raw records. Where that grain is still record-sized (supplier and
-material), the pairing goes through ``skew_safe_join``. Shares of total spend
+material), the pairing goes through ``dimension_join``. Shares of total spend
 use a one-row total that is broadcast; scores are averaged and compared in
 exact integer hundredths.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -20,7 +20,7 @@ from supplyrisk.functions import labels
 from supplyrisk.functions.numeric import rounded_mean_of_hundredths, score_hundredths
 from supplyrisk.model import DEFAULT_MODEL, RiskModel
 from supplyrisk.operators import partials as P
-from supplyrisk.operators.joins import DEFAULT_ROWS_PER_SPLIT, skew_safe_join
+from supplyrisk.operators.joins import DEFAULT_ROWS_PER_SPLIT, dimension_join
 
 KEY = ["supplier_id", "supplier_name", "country", "region"]
 SPEND = "annual_spend_usd"
@@ -106,6 +106,16 @@ def supplier_rows(per_supplier: DataFrame | None) -> DataFrame | None:
     return per_supplier.select("supplier_id", F.col(P.ROWS).alias("__rows"))
 
 
+def marked_once(scores: DataFrame, *by: str) -> DataFrame:
+    """Score rows with ``__once``: 1 in one row of each supplier id (and value of ``by``), 0 in its further rows.
+
+    Each supplier-material group meets one such row, so their sum is the number
+    of suppliers, without dealing out the pairs once more to find distinct ones.
+    """
+    rows = Window.partitionBy("supplier_id", *by).orderBy(*KEY)
+    return scores.withColumn("__once", (F.row_number().over(rows) == 1).cast("long"))
+
+
 def _paired(pairs: DataFrame, scores: DataFrame, rows_per_split: int, per_supplier: DataFrame | None = None) -> DataFrame:
     """Supplier-material partials paired with each score row of their supplier id.
 
@@ -113,7 +123,7 @@ def _paired(pairs: DataFrame, scores: DataFrame, rows_per_split: int, per_suppli
     groups, so per-supplier partials, when given, stand in for a counting
     pass over the pairs.
     """
-    return skew_safe_join(pairs, scored_view(scores), "supplier_id", rows_per_split=rows_per_split,
+    return dimension_join(pairs, scored_view(scores), "supplier_id", rows_per_split=rows_per_split,
                           salt_columns=PAIR_GRAIN, key_rows=supplier_rows(per_supplier))
 
 
@@ -226,9 +236,9 @@ def sole_source_from_pairs(
     per_supplier: DataFrame | None = None,
 ) -> DataFrame:
     """Material sourcing classification from partials per supplier id and material."""
-    joined = _paired(pairs, scores, rows_per_split, per_supplier)
+    joined = _paired(pairs, marked_once(scores), rows_per_split, per_supplier)
     grouped = joined.groupBy("material").agg(
-        F.count_distinct("supplier_id").alias("supplier_count"),
+        F.sum("__once").alias("supplier_count"),
         F.sum(P.SOLE_ROWS).alias("sole_source_suppliers"),
         *spend_sums(),
         *P.merge_aggregates(P.measure_columns("lead_time_days")),

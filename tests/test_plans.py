@@ -1,5 +1,7 @@
 """Distributed building blocks and physical-plan properties."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from supplyrisk.operators import analytics as A
@@ -111,3 +113,10 @@ def test_rows_without_a_key_spread_over_tasks(spark):
             spark.conf.set(name, value)
     assert sum(sizes) == 4000
     assert max(sizes) < 2000
+
+
+def test_material_queries_deal_their_pairs_out_once(spark, data_dir):
+    for query in (jobs.sole_source_materials,):
+        dealt = re.findall(r"Exchange hashpartitioning\((.*)", plan_text(query(spark, f"{data_dir}/sf0.001")))
+        assert sum("supplier_id" in keys and "material" in keys for keys in dealt) == 1
+        assert not any("__salt" in keys for keys in dealt)
