@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from supplyrisk.model import DEFAULT_MODEL, RiskModel
 from supplyrisk.operators import analytics as A
 from supplyrisk.operators import partials as P
-from supplyrisk.operators.joins import DEFAULT_ROWS_PER_SPLIT, skew_safe_join
+from supplyrisk.operators.joins import DEFAULT_ROWS_PER_SPLIT, dimension_join, skew_safe_join
 
 
 def supplier_id_scores(scores: DataFrame) -> DataFrame:
@@ -78,10 +78,10 @@ def material_exposure_by_country(
     value like any other, but never counts as a single country.
     """
     pairs = P.record_partials(records, A.PAIR_GRAIN, model)
-    paired = skew_safe_join(pairs, scores, "supplier_id", rows_per_split=rows_per_split, salt_columns=A.PAIR_GRAIN,
+    paired = dimension_join(pairs, A.marked_once(scores, "country"), "supplier_id", rows_per_split=rows_per_split, salt_columns=A.PAIR_GRAIN,
                             key_rows=A.supplier_rows(per_supplier))
     grouped = paired.groupBy("material", "country").agg(
-        F.count_distinct("supplier_id").alias("supplier_count"), *A.spend_sums()
+        F.sum("__once").alias("supplier_count"), *A.spend_sums()
     ).withColumn("__spend", A.spend_total())
     within = Window.partitionBy("material")  # one row per country
     countries = F.count(F.lit(1)).over(within)

@@ -116,7 +116,7 @@ def test_rows_without_a_key_spread_over_tasks(spark):
 
 
 def test_material_queries_deal_their_pairs_out_once(spark, data_dir):
-    for query in (jobs.sole_source_materials,):
+    for query in (jobs.sole_source_materials, jobs.material_exposure_by_country):
         dealt = re.findall(r"Exchange hashpartitioning\((.*)", plan_text(query(spark, f"{data_dir}/sf0.001")))
         assert sum("supplier_id" in keys and "material" in keys for keys in dealt) == 1
         assert not any("__salt" in keys for keys in dealt)
