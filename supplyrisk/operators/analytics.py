@@ -4,7 +4,7 @@ Each query aggregates the records to partials at the finest grain it reports
 (supplier, supplier and compliance status, supplier and material, ...) before
 pairing them with the score rows, so the join moves aggregated rows rather
 than raw records. Where that grain is still record-sized (supplier and
-material), the pairing goes through ``dimension_join``. Shares of total spend
+material), the pairing goes through ``skew_safe_join`` or ``dimension_join``. Shares of total spend
 use a one-row total that is broadcast; scores are averaged and compared in
 exact integer hundredths.
 """
@@ -20,7 +20,7 @@ from supplyrisk.functions import labels
 from supplyrisk.functions.numeric import rounded_mean_of_hundredths, score_hundredths
 from supplyrisk.model import DEFAULT_MODEL, RiskModel
 from supplyrisk.operators import partials as P
-from supplyrisk.operators.joins import DEFAULT_ROWS_PER_SPLIT, dimension_join
+from supplyrisk.operators.joins import DEFAULT_ROWS_PER_SPLIT, dimension_join, skew_safe_join
 
 KEY = ["supplier_id", "supplier_name", "country", "region"]
 SPEND = "annual_spend_usd"
@@ -116,15 +116,17 @@ def marked_once(scores: DataFrame, *by: str) -> DataFrame:
     return scores.withColumn("__once", (F.row_number().over(rows) == 1).cast("long"))
 
 
-def _paired(pairs: DataFrame, scores: DataFrame, rows_per_split: int, per_supplier: DataFrame | None = None) -> DataFrame:
+def _paired(
+    pairs: DataFrame, scores: DataFrame, rows_per_split: int, per_supplier: DataFrame | None = None, join=skew_safe_join
+) -> DataFrame:
     """Supplier-material partials paired with each score row of their supplier id.
 
     A supplier id's record count bounds its number of supplier-material
     groups, so per-supplier partials, when given, stand in for a counting
     pass over the pairs.
     """
-    return dimension_join(pairs, scored_view(scores), "supplier_id", rows_per_split=rows_per_split,
-                          salt_columns=PAIR_GRAIN, key_rows=supplier_rows(per_supplier))
+    return join(pairs, scored_view(scores), "supplier_id", rows_per_split=rows_per_split,
+                salt_columns=PAIR_GRAIN, key_rows=supplier_rows(per_supplier))
 
 
 def country_dependency(
@@ -236,7 +238,7 @@ def sole_source_from_pairs(
     per_supplier: DataFrame | None = None,
 ) -> DataFrame:
     """Material sourcing classification from partials per supplier id and material."""
-    joined = _paired(pairs, marked_once(scores), rows_per_split, per_supplier)
+    joined = _paired(pairs, marked_once(scores), rows_per_split, per_supplier, dimension_join)
     grouped = joined.groupBy("material").agg(
         F.sum("__once").alias("supplier_count"),
         F.sum(P.SOLE_ROWS).alias("sole_source_suppliers"),
